@@ -80,7 +80,7 @@ def _baseline_aggs(value: str, mean_name: str, std_name: str):
     ]
 
 
-def _settle_equal_history(df: DataFrame, mean_name: str, std_name: str) -> DataFrame:
+def settle_equal_history(df: DataFrame, mean_name: str, std_name: str) -> DataFrame:
     """All-equal history: mean is that value and deviation exactly 0."""
     eq = all_equal(F.col("history_days"), F.col("_hmin"), F.col("_hmax"))
     return df.withColumns({
@@ -103,7 +103,7 @@ def history_stats(daily: DataFrame, value: str, before_date, window_days: int |
     if window_days is not None:
         rows = rows.where(F.col("date") >= F.lit(before - _dt.timedelta(days=window_days)))
     stats = rows.groupBy(TURBINE_ID).agg(*_baseline_aggs(value, mean_name, std_name))
-    return _settle_equal_history(stats, mean_name, std_name)
+    return settle_equal_history(stats, mean_name, std_name)
 
 
 def rolling_baseline(daily: DataFrame, value: str = "total_power_output",
@@ -128,7 +128,7 @@ def rolling_baseline(daily: DataFrame, value: str = "total_power_output",
         "_hmin": F.min(v).over(w),
         "_hmax": F.max(v).over(w),
     })
-    return _settle_equal_history(out, mean_name, std_name)
+    return settle_equal_history(out, mean_name, std_name)
 
 
 ANOMALY_COLUMNS = ["date", TURBINE_ID, "total_power_output", "hist_mean_daily_output",
