@@ -197,7 +197,9 @@ SELECT seq, timestamp, turbine_id, wind_speed, wind_direction, power_output
 FROM readings WHERE timestamp IS NOT NULL AND turbine_id IS NOT NULL
 """
 
-DEDUP_READINGS_SQL = FEED_DEDUP_SQL
+DEDUP_READINGS_SQL = f"""
+SELECT timestamp, turbine_id, seq, wind_speed, wind_direction, power_output FROM ({FEED_DEDUP_SQL})
+"""
 
 FORWARD_FILL_SQL = f"""
 SELECT timestamp, turbine_id, wind_speed, wind_direction, power_output
