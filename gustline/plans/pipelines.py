@@ -134,7 +134,8 @@ def bulk_load(store: Store, files: DataFrame, lines: DataFrame, groups: DataFram
     Returns the summary store as read back.
     """
     grp = L.source_group(L.csv_files(files).select("file_path"), groups)
-    history_files = grp.where(~F.col("is_snapshot") & F.col("group_id").isNotNull())
+    history_files = grp.where(F.col("file_path").rlike(L.HISTORY_FILE_PATTERN)
+                              & F.col("group_id").isNotNull())
     if group_name is not None:
         history_files = history_files.where(F.col("file_path").contains(f"/{group_name}.csv"))
     chosen = files.join(history_files.select("file_path"), "file_path", "left_semi")

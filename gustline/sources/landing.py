@@ -31,6 +31,8 @@ from gustline.schema import REQUIRED_COLUMNS, SENSORS
 GROUP_SEGMENT_PATTERN = r"^landing/[^/]+/([^/]+)"
 GROUP_NAME_PATTERN = r"^data_group_(\d+)$"
 SNAPSHOT_PATTERN = r"^landing/[^/]+/data_group_\d+/(\d{4}-\d{2}-\d{2})\.csv$"
+# A group's whole-history file sits directly in the gateway folder.
+HISTORY_FILE_PATTERN = r"^landing/[^/]+/data_group_\d+\.csv$"
 
 REASON_CODES = ("bad_group", "bad_type", "empty", "id_out_of_range", "malformed",
                 "missing_columns")
