@@ -179,6 +179,43 @@ def attach_scope_stats(df: DataFrame, stats: DataFrame, scope) -> DataFrame:
     return df.join(per_bucket, [TURBINE_ID, BUCKET], "left")
 
 
+def sigma_stats_by_bucket(df: DataFrame, scope, feature: str = "power_output") -> DataFrame:
+    """Scope statistics attached to each (turbine_id, _bucket), from per-bucket partials.
+
+    Each bucket is reduced where it lies (count, mean, sum of squared
+    deviations M2, min, max); the partials of a scope, one row per bucket,
+    are combined with the parallel-variance formula
+    M2 = sum(M2_b) + sum(n_b (mean_b - mean)^2). Only that small table is
+    shuffled; the rows stay in their buckets.
+    """
+    v = F.col(feature)
+    extra = [c for c in scope if c != TURBINE_ID]
+    parts = df.groupBy(TURBINE_ID, BUCKET, *extra).agg(
+        F.count(v).alias("_nb"),
+        F.avg(v).alias("_mb"),
+        F.coalesce(F.var_samp(v) * (F.count(v) - 1), F.lit(0.0)).alias("_m2b"),
+        F.min(v).alias("_min"),
+        F.max(v).alias("_max"),
+    )
+    w = Window.partitionBy(*scope)
+    n = F.sum("_nb").over(w)
+    mean = F.sum(F.coalesce(F.col("_nb") * F.col("_mb"), F.lit(0.0))).over(w) / n
+    with_mean = parts.withColumns({"_n": n, "_mean": mean, "_min": F.min("_min").over(w),
+                                   "_max": F.max("_max").over(w)})
+    dev = F.col("_nb") * (F.col("_mb") - F.col("_mean")) * (F.col("_mb") - F.col("_mean"))
+    m2 = F.sum(F.col("_m2b") + F.coalesce(dev, F.lit(0.0))).over(w)
+    return (with_mean.withColumn("_std", F.when(F.col("_n") > 1, F.sqrt(m2 / (F.col("_n") - 1))))
+            .select(TURBINE_ID, BUCKET, "_n", "_mean", "_std", "_min", "_max"))
+
+
+def attach_sigma_stats(df: DataFrame, stats_source: DataFrame, scope,
+                       feature: str = "power_output") -> DataFrame:
+    """Left-join scope statistics of ``stats_source`` rows onto ``df`` rows."""
+    if BUCKET in df.columns:
+        return df.join(sigma_stats_by_bucket(stats_source, scope, feature), [TURBINE_ID, BUCKET], "left")
+    return df.join(sigma_scope_stats(stats_source, scope, feature), list(scope), "left")
+
+
 def sigma_scope_stats(df: DataFrame, scope, feature: str = "power_output") -> DataFrame:
     """Per scope: count, mean, sample deviation, min and max of the non-null feature."""
     v = F.col(feature)
@@ -213,8 +250,7 @@ def outliers_std(df: DataFrame, scope=("turbine_id", "date"), feature: str = "po
     if action not in ("flag", "drop"):
         raise ValueError(f"action must be 'flag' or 'drop', not {action!r}")
     scope = scope_columns(scope)
-    stats = sigma_scope_stats(df, scope, feature)
-    flagged = (attach_scope_stats(df, stats, scope)
+    flagged = (attach_sigma_stats(df, df, scope, feature)
                .withColumn("is_outlier", sigma_outlier_flag(feature, sigma))
                .drop("_n", "_mean", "_std", "_min", "_max"))
     if action == "flag":
@@ -253,9 +289,16 @@ def prepare_feed(readings: DataFrame) -> DataFrame:
 
 
 def deduplicated_buckets(readings: DataFrame) -> DataFrame:
-    """Prepared feed, hashed once by (turbine_id, _bucket) and deduplicated inside buckets."""
+    """Prepared feed, hashed once by (turbine_id, _bucket) and deduplicated inside buckets.
+
+    Inside a bucket the first delivery is picked with ``row_number`` ordered
+    by (timestamp, seq): that sort also gives the timestamp order the fill
+    windows need, so deduplication adds no sort of its own.
+    """
     prepared = bucketed(prepare_feed(readings))
-    return dedup_readings(prepared, partition_prefix=(TURBINE_ID, BUCKET, "date"))
+    first = Window.partitionBy(TURBINE_ID, BUCKET, TIMESTAMP).orderBy("seq")
+    return (prepared.withColumn("_rn", F.row_number().over(first))
+            .where(F.col("_rn") == 1).drop("_rn"))
 
 
 def cleaning_stages(readings: DataFrame, scope: str = "daily",
@@ -275,8 +318,7 @@ def cleaning_stages(readings: DataFrame, scope: str = "daily",
         "within_limits": ~limit_violation(config.limits, filled.columns),
     })
     eligible = staged.where("complete AND within_limits")
-    stats = sigma_scope_stats(eligible, scope_cols, config.outlier_feature)
-    return (attach_scope_stats(staged, stats, scope_cols)
+    return (attach_sigma_stats(staged, eligible, scope_cols, config.outlier_feature)
             .withColumn("is_outlier", sigma_outlier_flag(config.outlier_feature, config.outlier_sigma))
             .drop("_n", "_mean", "_std", "_min", "_max"))
 

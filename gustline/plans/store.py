@@ -101,7 +101,7 @@ class Store:
         staged, staged_path = self._stage(new_rows, table)
         try:
             assert_contract(staged, table)
-            staged.select(*cols).write.mode("append").partitionBy("date").parquet(self.path(table))
+            by_date(staged.select(*cols)).write.mode("append").partitionBy("date").parquet(self.path(table))
         finally:
             remove_own_dir(self.spark, staged_path)
         return self.read(table)
@@ -118,7 +118,7 @@ class Store:
         staged, staged_path = self._stage(merged, table)
         try:
             assert_contract(staged, table)
-            (staged.select(*cols).write.mode("overwrite")
+            (by_date(staged.select(*cols)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("date").parquet(self.path(table)))
         finally:
@@ -126,6 +126,15 @@ class Store:
         return self.read(table)
 
 
+def by_date(df: DataFrame, column: str = "date") -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    The ``rebalance`` hint lets AQE put each date's rows in few tasks (few,
+    large files per partition) while splitting a date too large for one task.
+    """
+    return df.hint("rebalance", column)
+
+
 def conform(df: DataFrame, table: str) -> DataFrame:
     """Project rows onto a store's columns (adding ``date`` from the timestamp if absent)."""
     schema, key = STORE_TABLES[table]

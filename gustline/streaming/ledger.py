@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.cleaning import dedup_readings, drop_null_keys
-from gustline.plans.store import path_exists, remove_own_dir
+from gustline.plans.store import by_date, path_exists, remove_own_dir
 from gustline.schema import READINGS_FEED, SENSORS, TIMESTAMP, TURBINE_ID
 
 LEDGER_COLUMNS = ["seq", TIMESTAMP, TURBINE_ID, *SENSORS, "date"]
@@ -76,7 +76,7 @@ class Scratch:
 
 def overwrite_partitions(df: DataFrame, path: str, partition: str = "date") -> None:
     """Rewrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_date(df, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
@@ -118,7 +118,7 @@ class FeedLedger:
         known = self.read(dates).select(TIMESTAMP, TURBINE_ID)
         new = scratch.stage(first.join(known, [TIMESTAMP, TURBINE_ID], "left_anti")
                             .select(*LEDGER_COLUMNS), "new")
-        new.write.mode("append").partitionBy("date").parquet(self.path)
+        by_date(new).write.mode("append").partitionBy("date").parquet(self.path)
         touched = scratch.stage(first.select(TURBINE_ID, "date").distinct(), "touched")
         return touched, dates
 
@@ -146,5 +146,5 @@ class Deliveries:
         dates = batch_dates(rows, "arrival_date")
         known = self.read(dates).select("seq")
         new = scratch.stage(rows.join(known, "seq", "left_anti"), "new_deliveries")
-        new.write.mode("append").partitionBy("arrival_date").parquet(self.path)
+        by_date(new, "arrival_date").write.mode("append").partitionBy("arrival_date").parquet(self.path)
         return dates
