@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators import analytics as A
 from gustline.operators import cleaning as C
+from gustline.operators import detectors as DT
 from gustline.operators import fleet as FL
 from gustline.operators import quality as Q
 from gustline.schema import SENSORS, TIMESTAMP, TURBINE_ID
@@ -665,5 +666,18 @@ def approx_daily_turbines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.approx_daily_turbines(_feed(spark, tables_dir))
 
 
+def seasonal_residual_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 4.0) -> DataFrame:
+    """Cleaned readings far from their turbine's hour-of-day and day-of-week profile."""
+    return DT.seasonal_residuals(_clean(spark, tables_dir), threshold=threshold).where("is_anomaly")
+
+
+def isolation_forest_anomalies(spark: SparkSession, tables_dir: str, trees: int = 100,
+                               sample_size: int = 256, threshold: float = 0.65) -> DataFrame:
+    """Isolation-forest score of every cleaned turbine-day over its daily features."""
+    features = DT.daily_features(_clean(spark, tables_dir))
+    return DT.isolation_forest(features, trees, sample_size, threshold=threshold).select(
+        "date", TURBINE_ID, *DT.DAY_FEATURES, "anomaly_score", "is_anomaly")
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in (
     "annotations", "DataFrame", "SparkSession", "F", "A", "C", "FL", "Q")]
