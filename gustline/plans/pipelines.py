@@ -105,6 +105,18 @@ def load_cleaned(store: Store, cleaned: DataFrame, score: bool, update_existing:
     return store.read("daily_anomalies")
 
 
+def judge_files(store: Store, files: DataFrame, lines: DataFrame,
+                groups: DataFrame) -> tuple[DataFrame, str]:
+    """Verdicts of the files, computed once, recorded beside the stores; (verdicts, staged path).
+
+    The returned table is the staged copy, so loading reads the verdicts
+    instead of judging the files a second time.
+    """
+    verdicts, path = stage(store, L.file_verdicts(files, lines, groups), "verdicts")
+    store.record_verdicts(verdicts)
+    return verdicts, path
+
+
 def _with_line_order(rows: DataFrame) -> DataFrame:
     """Delivery order of CSV rows for deduplication: by file date, file, then line."""
     order = [c for c in ("file_date", "file_path", "line_no") if c in rows.columns]
@@ -120,11 +132,16 @@ def run_batch(store: Store, files: DataFrame, lines: DataFrame, groups: DataFram
     date, each turbine is cleaned over the whole file and nothing is scored.
     """
     one = files.where(F.col("file_path") == file_path)
-    rows = _with_line_order(L.validated_ingest(one, lines.where(F.col("file_path") == file_path), groups))
-    if target_date is not None:
-        rows = C.filter_date(rows, _date(target_date))
-    cleaned = C.clean_readings(rows, "daily" if target_date is not None else "batch")
-    return load_cleaned(store, cleaned, target_date is not None, update_existing, window_days, sigma)
+    one_lines = lines.where(F.col("file_path") == file_path)
+    verdicts, path = judge_files(store, one, one_lines, groups)
+    try:
+        rows = _with_line_order(L.validated_ingest(one, one_lines, groups, verdicts))
+        if target_date is not None:
+            rows = C.filter_date(rows, _date(target_date))
+        cleaned = C.clean_readings(rows, "daily" if target_date is not None else "batch")
+        return load_cleaned(store, cleaned, target_date is not None, update_existing, window_days, sigma)
+    finally:
+        remove_own_dir(store.spark, path)
 
 
 def bulk_load(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame,
@@ -139,8 +156,12 @@ def bulk_load(store: Store, files: DataFrame, lines: DataFrame, groups: DataFram
     if group_name is not None:
         history_files = history_files.where(F.col("file_path").contains(f"/{group_name}.csv"))
     chosen = files.join(history_files.select("file_path"), "file_path", "left_semi")
-    rows = _with_line_order(L.validated_ingest(chosen, lines, groups))
-    load_cleaned(store, C.clean_readings(rows, "batch"), score=False)
+    verdicts, path = judge_files(store, chosen, lines, groups)
+    try:
+        rows = _with_line_order(L.validated_ingest(chosen, lines, groups, verdicts))
+        load_cleaned(store, C.clean_readings(rows, "batch"), score=False)
+    finally:
+        remove_own_dir(store.spark, path)
     return store.read("daily_summary")
 
 
@@ -150,8 +171,12 @@ def backfill(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame
     """Load every accepted dated snapshot (of one group folder, or all) as one job."""
     if group_name is not None:
         files = files.where(F.col("file_path").contains(f"/{group_name}/"))
-    rows = _with_line_order(L.snapshot_scan(files, lines, groups))
-    return load_cleaned(store, C.clean_readings(rows, "daily"), True, False, window_days, sigma)
+    verdicts, path = judge_files(store, files, lines, groups)
+    try:
+        rows = _with_line_order(L.snapshot_scan(files, lines, groups, verdicts))
+        return load_cleaned(store, C.clean_readings(rows, "daily"), True, False, window_days, sigma)
+    finally:
+        remove_own_dir(store.spark, path)
 
 
 def load_feed_day(store: Store, readings: DataFrame, target_date, update_existing: bool = False,

@@ -126,6 +126,27 @@ class Store:
         return self.read(table)
 
 
+    def record_verdicts(self, verdicts: DataFrame) -> DataFrame:
+        """Keep file verdicts beside the stores: one row per file, first verdict kept.
+
+        Rejected files are listed here with their reasons and never loaded,
+        which is their quarantine. Returns the verdict table read back.
+        """
+        cols = ["file_path", "group_id", "accepted", "reasons", "first_bad_line", "size_bytes",
+                "file_date", "is_snapshot"]
+        path = self.path("file_verdicts")
+        incoming = verdicts.select(*cols)
+        if path_exists(self.spark, path):
+            incoming = incoming.join(self.spark.read.parquet(path).select("file_path"),
+                                     "file_path", "left_anti")
+        staged, staged_path = self._stage(incoming, "file_verdicts")
+        try:
+            staged.write.mode("append").parquet(path)
+        finally:
+            remove_own_dir(self.spark, staged_path)
+        return self.spark.read.parquet(path)
+
+
 def by_date(df: DataFrame, column: str = "date") -> DataFrame:
     """Group rows by partition value before a partitioned write.
 

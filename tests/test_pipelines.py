@@ -93,3 +93,12 @@ def test_rerun_changes_nothing(spark, landing):
     first = {n: _table(store.read(n)) for n in ("turbine_readings", "daily_summary", "daily_anomalies")}
     P.backfill(store, files, lines, groups)
     assert first == {n: _table(store.read(n)) for n in first}
+
+
+def test_verdicts_are_kept_beside_the_stores(spark, landing):
+    files, lines, groups, paths = landing
+    store = Store(spark, new_work_dir(spark, "test-verdicts"))
+    P.backfill(store, files, lines, groups)
+    kept = spark.read.parquet(store.path("file_verdicts"))
+    assert kept.count() == len(paths)
+    assert kept.where("accepted").count() == len(paths)
