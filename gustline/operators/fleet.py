@@ -72,11 +72,18 @@ def turbine_anomaly_rates(scores: DataFrame) -> DataFrame:
 
 
 def turbine_coverage(readings: DataFrame, clean: DataFrame) -> DataFrame:
-    """Per turbine-day: raw rows, distinct timestamps, cleaned rows, first and last timestamp."""
+    """Per turbine-day: raw rows, distinct timestamps, cleaned rows, first and last timestamp.
+
+    Rows are first counted per (turbine, day, timestamp) (map-side partial
+    aggregation, spread by timestamp even for a hot turbine-day); the
+    turbine-day figures then come from that much smaller table.
+    """
     keyed = readings.where(F.col(TIMESTAMP).isNotNull() & F.col(TURBINE_ID).isNotNull())
-    raw = keyed.groupBy(TURBINE_ID, F.to_date(TIMESTAMP).alias("date")).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct(TIMESTAMP).alias("distinct_keys"),
+    per_key = (keyed.groupBy(TURBINE_ID, F.to_date(TIMESTAMP).alias("date"), TIMESTAMP)
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    raw = per_key.groupBy(TURBINE_ID, "date").agg(
+        F.sum("_rows").alias("raw_rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
         F.min(TIMESTAMP).alias("first_ts"),
         F.max(TIMESTAMP).alias("last_ts"),
     )

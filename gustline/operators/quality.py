@@ -93,19 +93,23 @@ def duplicate_conflicts(readings: DataFrame) -> DataFrame:
     """Keys delivered more than once (distinct seq) with differing sensor values.
 
     NaN and null are the same missing value. Versions are compared through a
-    text signature of their normalised values, so one aggregation per key does
-    the whole job.
+    text signature of their normalised values. The rows are hashed once by
+    key; exact repeats (same seq) collapse in a first aggregation and the
+    versions of a key are compared in a second one on the same partitioning.
     """
     df = nan_to_null(drop_null_keys(readings.select("seq", TIMESTAMP, TURBINE_ID, *SENSORS)))
     sig = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in SENSORS])
-    grouped = df.groupBy(TIMESTAMP, TURBINE_ID).agg(
-        F.count_distinct("seq").alias("n_versions"),
+    versions = (df.repartition(TIMESTAMP, TURBINE_ID)
+                .groupBy(TIMESTAMP, TURBINE_ID, "seq")
+                .agg(F.first("power_output").alias("power_output"), F.first(sig).alias("_sig")))
+    grouped = versions.groupBy(TIMESTAMP, TURBINE_ID).agg(
+        F.count(F.lit(1)).alias("n_versions"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.min_by("power_output", "seq").alias("first_power_output"),
         F.max_by("power_output", "seq").alias("last_power_output"),
-        F.min(sig).alias("_sig_lo"),
-        F.max(sig).alias("_sig_hi"),
+        F.min("_sig").alias("_sig_lo"),
+        F.max("_sig").alias("_sig_hi"),
     )
     return (grouped.where((F.col("n_versions") >= 2) & (F.col("_sig_lo") != F.col("_sig_hi")))
             .drop("_sig_lo", "_sig_hi"))
