@@ -93,17 +93,34 @@ class Store:
         df.write.mode("overwrite").parquet(staged)
         return self.spark.read.parquet(staged), staged
 
+    def _touched_dates(self, staged: DataFrame) -> list:
+        """Distinct dates of staged incoming rows: at most one value per day, used as
+        literal partition filters so only those partitions of the store are read."""
+        return [r[0] for r in staged.select("date").distinct().collect()]
+
     def insert(self, table: str, incoming: DataFrame) -> DataFrame:
-        """Append incoming rows whose key is not stored; returns the table read back."""
+        """Append incoming rows whose key is not stored; returns the table read back.
+
+        Incoming rows are staged once (one row per key); the stored keys are
+        read only from the date partitions those rows fall on.
+        """
         schema, key = STORE_TABLES[table]
         cols = [f.name for f in schema.fields]
-        new_rows = insert_new_rows(self.read(table), conform(incoming, table), key)
-        staged, staged_path = self._stage(new_rows, table)
+        staged_in, in_path = self._stage(first_per_key(conform(incoming, table), key), table)
         try:
-            assert_contract(staged, table)
-            by_date(staged.select(*cols)).write.mode("append").partitionBy("date").parquet(self.path(table))
+            dates = self._touched_dates(staged_in)
+            if not dates:
+                return self.read(table)
+            stored_keys = self.read(table).where(F.col("date").isin(dates)).select(*key)
+            new_rows = staged_in.join(stored_keys, list(key), "left_anti")
+            staged, staged_path = self._stage(new_rows, table)
+            try:
+                assert_contract(staged, table)
+                by_date(staged.select(*cols)).write.mode("append").partitionBy("date").parquet(self.path(table))
+            finally:
+                remove_own_dir(self.spark, staged_path)
         finally:
-            remove_own_dir(self.spark, staged_path)
+            remove_own_dir(self.spark, in_path)
         return self.read(table)
 
     def upsert_readings(self, incoming: DataFrame) -> DataFrame:
@@ -111,21 +128,25 @@ class Store:
         table = "turbine_readings"
         schema, key = STORE_TABLES[table]
         cols = [f.name for f in schema.fields]
-        incoming = conform(incoming, table)
-        touched = incoming.select("date").distinct()
-        existing = self.read(table).join(touched, "date", "left_semi")
-        merged = upsert_rows(existing, incoming, key)
-        staged, staged_path = self._stage(merged, table)
+        staged_in, in_path = self._stage(first_per_key(conform(incoming, table), key), table)
         try:
-            assert_contract(staged, table)
-            (by_date(staged.select(*cols)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("date").parquet(self.path(table)))
+            dates = self._touched_dates(staged_in)
+            if not dates:
+                return self.read(table)
+            existing = self.read(table).where(F.col("date").isin(dates))
+            merged = upsert_rows(existing, staged_in, key)
+            staged, staged_path = self._stage(merged, table)
+            try:
+                assert_contract(staged, table)
+                (by_date(staged.select(*cols)).write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("date").parquet(self.path(table)))
+            finally:
+                remove_own_dir(self.spark, staged_path)
         finally:
-            remove_own_dir(self.spark, staged_path)
+            remove_own_dir(self.spark, in_path)
         return self.read(table)
 
-
     def record_verdicts(self, verdicts: DataFrame) -> DataFrame:
         """Keep file verdicts beside the stores: one row per file, first verdict kept.
 
