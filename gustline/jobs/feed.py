@@ -31,7 +31,7 @@ def _clean(spark, tables_dir, scope="daily") -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) of the cleaning chain, shared by the queries below.
+# Expected-result SQL (DuckDB) of the cleaning chain, shared by the queries below.
 
 FEED_DEDUP_SQL = """
 SELECT seq, timestamp, turbine_id, wind_speed, wind_direction, power_output

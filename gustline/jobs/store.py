@@ -189,7 +189,7 @@ def reprocess_day(spark: SparkSession, tables_dir: str,
     return store.read("turbine_readings").where(F.col("date") == F.lit(target_date).cast("date"))
 
 
-# Reference SQL (DuckDB) of the merges: the store after the merge.
+# Expected-result SQL (DuckDB) of the merges: the store after the merge.
 
 _STORED_READINGS = """SELECT timestamp, turbine_id, CAST(timestamp AS DATE) AS date, wind_speed,
        wind_direction, power_output FROM turbine_readings"""

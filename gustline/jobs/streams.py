@@ -49,7 +49,7 @@ def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.stream_feed_ingest(spark, tables_dir, store, f"{store.root}/_stream", FEED_FILES)
 
 
-# Reference SQL (DuckDB): what each stream holds once the whole feed has arrived.
+# Expected-result SQL (DuckDB): what each stream holds once the whole feed has arrived.
 
 STREAM_DEDUP_SQL = """
 SELECT timestamp, turbine_id, seq, wind_speed, wind_direction, power_output

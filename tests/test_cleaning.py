@@ -154,7 +154,7 @@ def test_physical_limits_custom_bound_and_unknown_column(spark):
     assert sorted(r["seq"] for r in out.collect()) == [1, 2, 3, 6]
 
 
-def test_clean_chain_on_reference_fixture(spark):
+def test_clean_chain_on_six_row_fixture(spark):
     data = base_fixture()
     data[2] = (3, ts(10), 1, 25.0, 90.0, 120.0)
     data[4] = (5, ts(20), 2, 3.0, 180.0, 0.0)
