@@ -395,6 +395,29 @@ SELECT turbine_id, count(*) AS checked,
 FROM limited JOIN stats USING (turbine_id, date) GROUP BY turbine_id
 """
 
+_FILLED_DAILY = _filled_sql("turbine_id, date")
+
+CLEANING_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT (SELECT count(*) FROM readings) AS input,
+         (SELECT count(*) FROM readings
+          WHERE timestamp IS NOT NULL AND turbine_id IS NOT NULL) AS keys_present,
+         (SELECT count(*) FROM ({FEED_DEDUP_SQL})) AS deduplicated,
+         (SELECT count(*) FROM ({_FILLED_DAILY})
+          WHERE wind_speed IS NOT NULL AND wind_direction IS NOT NULL
+            AND power_output IS NOT NULL) AS filled,
+         (SELECT count(*) FROM ({_FILLED_DAILY})
+          WHERE wind_speed BETWEEN 0 AND 100 AND wind_direction BETWEEN 0 AND 360
+            AND power_output >= 0) AS within_limits,
+         (SELECT count(*) FROM ({CLEAN_READINGS_DAILY_SQL})) AS final)
+SELECT 'input' AS stage, 1 AS position, input AS rows, 0 AS removed FROM c
+UNION ALL SELECT 'keys_present', 2, keys_present, input - keys_present FROM c
+UNION ALL SELECT 'deduplicated', 3, deduplicated, keys_present - deduplicated FROM c
+UNION ALL SELECT 'filled', 4, filled, deduplicated - filled FROM c
+UNION ALL SELECT 'within_limits', 5, within_limits, filled - within_limits FROM c
+UNION ALL SELECT 'final', 6, final, within_limits - final FROM c
+"""
+
 ROLLING_QUANTILE_ANOMALIES_SQL = f"""
 WITH t AS ({DAILY_TOTALS_SQL}),
 h AS (
