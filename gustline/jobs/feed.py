@@ -8,7 +8,6 @@ outliers per turbine-day, a 7-day history and a 2-sigma anomaly band.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gustline.operators import analytics as A
 from gustline.operators import cleaning as C
@@ -701,6 +700,3 @@ def isolation_forest_anomalies(spark: SparkSession, tables_dir: str, trees: int
     return DT.isolation_forest(features, trees, sample_size, threshold=threshold).select(
         "date", TURBINE_ID, *DT.DAY_FEATURES, "anomaly_score", "is_anomaly")
 
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in (
-    "annotations", "DataFrame", "SparkSession", "F", "A", "C", "FL", "Q")]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import EXACT_SUM_TYPE, nan_as_null
+from gustline.functions.columns import nan_as_null
 from gustline.operators.analytics import exact_total_by
 from gustline.schema import TIMESTAMP, TURBINE_ID
 
@@ -132,9 +132,3 @@ def approx_daily_turbines(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
     )
 
-
-__all__ = [
-    "EXACT_SUM_TYPE", "group_members", "group_daily_output", "fleet_daily_output",
-    "top_turbines_by_output", "turbine_anomaly_rates", "turbine_coverage",
-    "approx_power_quantiles", "approx_iqr_bounds", "approx_daily_turbines",
-]

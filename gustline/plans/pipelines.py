@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from gustline.operators import analytics as A
 from gustline.operators import cleaning as C
 from gustline.plans.store import Store, remove_own_dir
-from gustline.schema import ANOMALY_SIGMA, HISTORY_DAYS, SENSORS, TIMESTAMP, TURBINE_ID
+from gustline.schema import ANOMALY_SIGMA, HISTORY_DAYS, TURBINE_ID
 from gustline.sources import landing as L
 
 
@@ -186,6 +186,3 @@ def load_feed_day(store: Store, readings: DataFrame, target_date, update_existin
     cleaned = C.clean_readings(day_rows, "daily")
     return load_cleaned(store, cleaned, True, update_existing, window_days, sigma)
 
-
-__all__ = ["stage", "seed_store", "score_days", "load_cleaned", "run_batch", "bulk_load",
-           "backfill", "load_feed_day", "SENSORS", "TIMESTAMP"]
