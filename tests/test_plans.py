@@ -52,3 +52,23 @@ def test_landing_checks_run_without_python(spark, data_dir):
     for job in (landing.file_verdicts, landing.validated_ingest, landing.snapshot_scan):
         p = plan(job(spark, f"{data_dir}/sf0.001"))
         assert "Python" not in p and "ArrowEval" not in p
+
+
+def test_wall_clock_rules_ignore_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from gustline.functions.columns import day_start, hour_bucket
+    from gustline.streaming.feed import _wall_hour
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this date does not exist in New York time; as wall time it is fine.
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:05' AS t")
+        row = df.select(_wall_hour(F.col("t")).alias("h"), hour_bucket("t").alias("b"),
+                        (F.col("t") >= day_start("2024-03-10")).alias("after")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["h"] == dt.datetime(2024, 3, 10, 2, 0)
+    assert row["b"] == (dt.date(2024, 3, 10) - dt.date(1970, 1, 1)).days * 24 + 2
+    assert row["after"] is True
