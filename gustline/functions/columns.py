@@ -81,10 +81,12 @@ def day_start(day: _dt.date | str) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
-def hour_bucket(ts: str | Column) -> Column:
-    """Whole hours since the epoch, computed from wall time without a zone."""
+def hour_bucket(ts: str | Column, minutes: int = 60) -> Column:
+    """Index of the ``minutes``-wide wall-clock bucket since the epoch (no time zone)."""
     t = _col(ts)
-    return F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)
+    minute_of_day = F.hour(t) * 60 + F.minute(t)
+    per_day = 1440 // minutes
+    return F.unix_date(F.to_date(t)).cast("long") * per_day + F.floor(minute_of_day / minutes).cast("long")
 
 
 def linear_quantile(sorted_values: Column, q: float) -> Column:

@@ -5,7 +5,7 @@ Every function here is ``DataFrame -> DataFrame`` and runs no action.
 Partitioning. A cleaning *scope* is either one turbine-day (``daily``) or one
 turbine's whole series (``batch``). A single turbine may carry a large share of
 all rows, so scopes are never used as the unit of a task. Rows are hash
-partitioned once by ``(turbine_id, hour bucket)``; deduplication and the
+partitioned once by ``(turbine_id, time bucket)`` (an hour by default); deduplication and the
 bounded forward fill run inside those buckets, and the few rows a bucket needs
 from the buckets before it (at most ``fill_limit`` rows) are attached as
 context. Scope statistics (mean, deviation, quartiles) are aggregated with
@@ -61,9 +61,9 @@ def nan_to_null(df: DataFrame, columns=SENSORS) -> DataFrame:
     return df.withColumns({c: nan_as_null(c) for c in columns if c in df.columns})
 
 
-def with_day_and_bucket(df: DataFrame) -> DataFrame:
-    """Add the calendar ``date`` and the hour ``_bucket`` of each reading."""
-    return df.withColumns({"date": day_of(TIMESTAMP), BUCKET: hour_bucket(TIMESTAMP)})
+def with_day_and_bucket(df: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Add the calendar ``date`` and the time ``_bucket`` of each reading."""
+    return df.withColumns({"date": day_of(TIMESTAMP), BUCKET: hour_bucket(TIMESTAMP, bucket_minutes)})
 
 
 def bucketed(df: DataFrame) -> DataFrame:
@@ -71,16 +71,15 @@ def bucketed(df: DataFrame) -> DataFrame:
     return df.repartition(TURBINE_ID, BUCKET)
 
 
-def dedup_readings(df: DataFrame, order_col: str = "seq", partition_prefix: tuple = ()) -> DataFrame:
+def dedup_readings(df: DataFrame, order_col: str = "seq") -> DataFrame:
     """One row per (timestamp, turbine_id): the first delivered, whatever its values.
 
     Implemented as an aggregation (``min_by`` over the delivery order) rather
     than a window, so that exact repeats collapse in the map-side partial
-    aggregate. ``partition_prefix`` lets a caller that has already partitioned
-    the rows by, say, (turbine_id, _bucket) group inside that partitioning
-    without another exchange.
+    aggregate. (The cleaning chain deduplicates inside its buckets instead;
+    see ``deduplicated_buckets``.)
     """
-    keys = list(dict.fromkeys([*partition_prefix, TIMESTAMP, TURBINE_ID]))
+    keys = [TIMESTAMP, TURBINE_ID]
     values = [c for c in df.columns if c not in keys and c != order_col]
     first = F.min_by(F.struct(F.col(order_col), *[F.col(c) for c in values]), F.col(order_col))
     return (
@@ -282,20 +281,20 @@ def outliers_iqr(df: DataFrame, scope=("turbine_id", "date"), feature: str = "po
     return flagged.where(~F.col("is_outlier")).drop("is_outlier", "q1", "q3")
 
 
-def prepare_feed(readings: DataFrame) -> DataFrame:
+def prepare_feed(readings: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Reading columns of a feed with keys present, NaN as null, date and bucket added."""
     cols = ["seq", TIMESTAMP, TURBINE_ID, *SENSORS]
-    return with_day_and_bucket(nan_to_null(drop_null_keys(readings.select(*cols))))
+    return with_day_and_bucket(nan_to_null(drop_null_keys(readings.select(*cols))), bucket_minutes)
 
 
-def deduplicated_buckets(readings: DataFrame) -> DataFrame:
+def deduplicated_buckets(readings: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Prepared feed, hashed once by (turbine_id, _bucket) and deduplicated inside buckets.
 
     Inside a bucket the first delivery is picked with ``row_number`` ordered
     by (timestamp, seq): that sort also gives the timestamp order the fill
     windows need, so deduplication adds no sort of its own.
     """
-    prepared = bucketed(prepare_feed(readings))
+    prepared = bucketed(prepare_feed(readings, bucket_minutes))
     first = Window.partitionBy(TURBINE_ID, BUCKET, TIMESTAMP).orderBy("seq")
     return (prepared.withColumn("_rn", F.row_number().over(first))
             .where(F.col("_rn") == 1).drop("_rn"))
@@ -311,7 +310,7 @@ def cleaning_stages(readings: DataFrame, scope: str = "daily",
     stages: dedup, fill, drop incomplete, physical limits, sigma outliers.
     """
     scope_cols = scope_columns(scope)
-    deduped = deduplicated_buckets(readings)
+    deduped = deduplicated_buckets(readings, config.bucket_minutes)
     filled = forward_fill(deduped, scope_cols, SENSORS, config.fill_limit)
     staged = filled.withColumns({
         "complete": _all_present(SENSORS),
@@ -335,7 +334,7 @@ def clean_readings(readings: DataFrame, scope: str = "daily",
     three sensors (other columns are ignored).
     """
     scope_cols = scope_columns(scope)
-    deduped = deduplicated_buckets(readings)
+    deduped = deduplicated_buckets(readings, config.bucket_minutes)
     filled = forward_fill(deduped, scope_cols, SENSORS, config.fill_limit)
     limited = physical_limits(drop_incomplete(filled), config.limits)
     kept = outliers_std(limited, scope_cols, config.outlier_feature, config.outlier_sigma, "drop")

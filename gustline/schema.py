@@ -39,9 +39,14 @@ class CleaningConfig:
     fill_limit: int = FILL_LIMIT_ROWS
     outlier_feature: str = "power_output"
     outlier_sigma: float = OUTLIER_SIGMA
-    # Sub-partition of a cleaning scope used to spread one hot turbine over
-    # many tasks; see operators.cleaning.forward_fill.
-    bucket_unit: str = "hour"
+    # Width of the time buckets that spread one turbine's readings over many
+    # tasks (see operators.cleaning); must divide a day so that no bucket
+    # crosses midnight.
+    bucket_minutes: int = 60
+
+    def __post_init__(self):
+        if self.bucket_minutes <= 0 or 1440 % self.bucket_minutes:
+            raise ValueError("bucket_minutes must divide 1440")
 
 
 READINGS_FEED = T.StructType([

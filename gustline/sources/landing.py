@@ -171,7 +171,7 @@ def _file_checks(lines: DataFrame, info: DataFrame) -> DataFrame:
     return typed.groupBy("file_path").agg(*aggs)
 
 
-def coerce_types(files: DataFrame, lines: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def coerce_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file and required column, values that cannot be cast, with the smallest as example.
 
     Only non-empty .csv files whose header has all five columns are checked.

@@ -211,3 +211,24 @@ def test_clean_plan_has_no_python_and_one_full_shuffle(spark, data_dir):
     plan = C.clean_readings(df, "daily")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "hashpartitioning(turbine_id" in plan
+
+
+@pytest.mark.parametrize("scope", ["daily", "batch"])
+def test_bucket_width_does_not_change_results(spark, scope):
+    # Made-up irregular series with gaps and nulls across bucket edges.
+    rng = random.Random(21)
+    data, t = [], dt.datetime(2025, 4, 1, 22, 0)
+    for i in range(300):
+        t += dt.timedelta(minutes=rng.choice([2, 9, 16, 31, 95]))
+        data.append((i, t, 1 + i % 2, rng.choice([None, rng.uniform(0, 30)]), rng.uniform(0, 360),
+                     rng.choice([None, rng.uniform(0, 900), rng.uniform(0, 900)])))
+    df = rows(spark, data)
+    cols = ["timestamp", "turbine_id", *SENSORS]
+    results = [as_tuples(C.clean_readings(df, scope, CleaningConfig(bucket_minutes=m)), cols)
+               for m in (15, 60, 1440)]
+    assert results[0] == results[1] == results[2] and len(results[0]) > 0
+
+
+def test_bucket_width_must_divide_a_day():
+    with pytest.raises(ValueError):
+        CleaningConfig(bucket_minutes=7)
