@@ -101,24 +101,22 @@ class Store:
     def insert(self, table: str, incoming: DataFrame) -> DataFrame:
         """Append incoming rows whose key is not stored; returns the table read back.
 
-        Incoming rows are staged once (one row per key); the stored keys are
-        read only from the date partitions those rows fall on.
+        Incoming rows are staged once (one row per key) and checked against
+        the contract; the stored keys are read only from the date partitions
+        those rows fall on, and the rows with new keys are appended. The
+        append's scan of stored keys lists files before the job writes, so it
+        never sees its own output.
         """
         schema, key = STORE_TABLES[table]
         cols = [f.name for f in schema.fields]
         staged_in, in_path = self._stage(first_per_key(conform(incoming, table), key), table)
         try:
+            assert_contract(staged_in, table)
             dates = self._touched_dates(staged_in)
-            if not dates:
-                return self.read(table)
-            stored_keys = self.read(table).where(F.col("date").isin(dates)).select(*key)
-            new_rows = staged_in.join(stored_keys, list(key), "left_anti")
-            staged, staged_path = self._stage(new_rows, table)
-            try:
-                assert_contract(staged, table)
-                by_date(staged.select(*cols)).write.mode("append").partitionBy("date").parquet(self.path(table))
-            finally:
-                remove_own_dir(self.spark, staged_path)
+            if dates:
+                stored_keys = self.read(table).where(F.col("date").isin(dates)).select(*key)
+                new_rows = staged_in.join(stored_keys, list(key), "left_anti")
+                by_date(new_rows.select(*cols)).write.mode("append").partitionBy("date").parquet(self.path(table))
         finally:
             remove_own_dir(self.spark, in_path)
         return self.read(table)
