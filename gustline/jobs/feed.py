@@ -688,6 +688,11 @@ def approx_daily_turbines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.approx_daily_turbines(_feed(spark, tables_dir))
 
 
+def power_curve(spark: SparkSession, tables_dir: str, bin_width: float = 1.0) -> DataFrame:
+    """Each turbine's empirical power curve from its cleaned readings (1 m/s bins)."""
+    return FL.power_curve(_clean(spark, tables_dir), bin_width)
+
+
 def seasonal_residual_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 4.0) -> DataFrame:
     """Cleaned readings far from their turbine's hour-of-day and day-of-week profile."""
     return DT.seasonal_residuals(_clean(spark, tables_dir), threshold=threshold).where("is_anomaly")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import nan_as_null
+from gustline.functions.columns import EXACT_SUM_TYPE, nan_as_null
 from gustline.operators.analytics import exact_total_by
 from gustline.schema import TIMESTAMP, TURBINE_ID
 
@@ -132,3 +132,25 @@ def approx_daily_turbines(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
     )
 
+
+def power_curve(clean: DataFrame, bin_width: float = 1.0, accuracy: int = 10000) -> DataFrame:
+    """Each turbine's empirical power curve: cleaned power per wind-speed bin.
+
+    A reading falls in bin ``floor(wind_speed / bin_width)``; per (turbine,
+    bin): readings, mean power (exact sum), and approximate 10th, 50th and
+    90th power percentiles (bounded sketches, so a long series costs no more
+    memory than a short one).
+    """
+    b = F.floor(F.col("wind_speed") / F.lit(bin_width)).cast("long")
+    p = F.col("power_output")
+    q = F.percentile_approx(p, [0.1, 0.5, 0.9], accuracy)
+    return (clean.withColumn("wind_bin", b)
+            .groupBy(TURBINE_ID, "wind_bin")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.sum(p.cast(EXACT_SUM_TYPE)).alias("_dec_total"), q.alias("_q"))
+            .select(TURBINE_ID, "wind_bin",
+                    (F.col("wind_bin") * F.lit(bin_width)).alias("wind_speed_from"),
+                    ((F.col("wind_bin") + 1) * F.lit(bin_width)).alias("wind_speed_to"),
+                    "readings",
+                    (F.col("_dec_total").cast("double") / F.col("readings")).alias("mean_power_output"),
+                    F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")))
