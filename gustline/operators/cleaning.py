@@ -91,7 +91,7 @@ def dedup_readings(df: DataFrame, order_col: str = "seq") -> DataFrame:
 
 
 def forward_fill(df: DataFrame, scope=("turbine_id", "date"), columns=SENSORS,
-                 limit: int = 2) -> DataFrame:
+                 limit: int = 2, bucket_is_scope: bool = False) -> DataFrame:
     """Fill a null with the nearest earlier non-null of its column, at most ``limit`` rows back.
 
     The series is ordered by timestamp within ``scope``; values never cross a
@@ -103,10 +103,15 @@ def forward_fill(df: DataFrame, scope=("turbine_id", "date"), columns=SENSORS,
     ``limit`` rows may need values from earlier buckets: the last ``limit``
     rows of every bucket (its "tail") form a small table, and a lag over the
     tails of a scope gives, for each bucket, the raw values of the ``limit``
-    rows right before it. That context is joined back to the bucket.
+    rows right before it. That context is joined back to the bucket. When
+    each bucket is a whole scope (``bucket_is_scope``, daily scope with
+    day-wide buckets) no context is needed.
     """
     scope = scope_columns(scope)
     in_bucket = Window.partitionBy(TURBINE_ID, BUCKET).orderBy(TIMESTAMP)
+    frame = in_bucket.rowsBetween(-limit, 0)
+    if bucket_is_scope:
+        return df.withColumns({c: F.last(c, ignorenulls=True).over(frame) for c in columns})
     whole_bucket = Window.partitionBy(TURBINE_ID, BUCKET)
     ranked = df.withColumns({
         "_pos": F.row_number().over(in_bucket),
@@ -127,7 +132,6 @@ def forward_fill(df: DataFrame, scope=("turbine_id", "date"), columns=SENSORS,
     )
 
     joined = ranked.join(context, [TURBINE_ID, BUCKET], "left")
-    frame = in_bucket.rowsBetween(-limit, 0)
     filled = {}
     for c in columns:
         own = F.last(c, ignorenulls=True).over(frame)
@@ -287,6 +291,10 @@ def prepare_feed(readings: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     return with_day_and_bucket(nan_to_null(drop_null_keys(readings.select(*cols))), bucket_minutes)
 
 
+def _bucket_is_scope(scope_cols, config: CleaningConfig) -> bool:
+    return config.bucket_minutes == 1440 and tuple(scope_cols) == SCOPES["daily"]
+
+
 def deduplicated_buckets(readings: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Prepared feed, hashed once by (turbine_id, _bucket) and deduplicated inside buckets.
 
@@ -311,7 +319,8 @@ def cleaning_stages(readings: DataFrame, scope: str = "daily",
     """
     scope_cols = scope_columns(scope)
     deduped = deduplicated_buckets(readings, config.bucket_minutes)
-    filled = forward_fill(deduped, scope_cols, SENSORS, config.fill_limit)
+    filled = forward_fill(deduped, scope_cols, SENSORS, config.fill_limit,
+                          _bucket_is_scope(scope_cols, config))
     staged = filled.withColumns({
         "complete": _all_present(SENSORS),
         "within_limits": ~limit_violation(config.limits, filled.columns),
@@ -335,7 +344,8 @@ def clean_readings(readings: DataFrame, scope: str = "daily",
     """
     scope_cols = scope_columns(scope)
     deduped = deduplicated_buckets(readings, config.bucket_minutes)
-    filled = forward_fill(deduped, scope_cols, SENSORS, config.fill_limit)
+    filled = forward_fill(deduped, scope_cols, SENSORS, config.fill_limit,
+                          _bucket_is_scope(scope_cols, config))
     limited = physical_limits(drop_incomplete(filled), config.limits)
     kept = outliers_std(limited, scope_cols, config.outlier_feature, config.outlier_sigma, "drop")
     return kept.select(*CLEAN_COLUMNS)

@@ -6,7 +6,7 @@ table; none of them collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import nan_as_null, sensor_above, sensor_below
@@ -73,12 +73,10 @@ def cleaning_audit(readings: DataFrame, scope: str = "daily",
         return wide.selectExpr(f"stack({len(names)}, {pairs}) AS (stage, position, rows)")
 
     stages = long(raw, STAGES[:2]).unionByName(long(staged, STAGES[2:]))
-    # Six rows in one window partition: the audit is a report of fixed size.
-    w = Window.orderBy("position")
-    prev = F.lag("rows", 1).over(w)
-    return stages.select(
-        "stage", F.col("position").cast("int"), F.col("rows").cast("long"),
-        F.coalesce(prev - F.col("rows"), F.lit(0)).cast("long").alias("removed"))
+    previous = stages.select((F.col("position") + 1).alias("position"), F.col("rows").alias("_prev"))
+    return (stages.join(previous, "position", "left")
+            .select("stage", F.col("position").cast("int"), F.col("rows").cast("long"),
+                    F.coalesce(F.col("_prev") - F.col("rows"), F.lit(0)).cast("long").alias("removed")))
 
 
 def outlier_counts(readings: DataFrame, scope: str = "daily",
