@@ -18,17 +18,19 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longest text, in characters, and longest part of a single cut, in bytes, that is encoded in one go.
 LEAF_CHARS = 4096
 LEAF_BYTES = 64
+#: Texts whose ids a task holds at a time.
+ROWS = 256
 #: A single space between two other characters always starts a new cut.
 _BORDER = regex.compile(r"(?<=\S) (?=\S)")
 _BORDER_BEFORE = regex.compile(r"(?r)(?<=\S) (?=\S)")
@@ -128,30 +130,50 @@ def _ship(spark: SparkSession, ranks_path: str) -> str:
     return ranks_path.rstrip("/").rpartition("/")[2]
 
 
-def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def _with_columns(df: DataFrame, source: str, fields: list[StructField], computed, rows: int) -> DataFrame:
+    """``df`` with columns that ``computed`` makes of ``source``, a bounded number of rows at a time."""
+    df = df.drop(*[f.name for f in fields])
+    place = df.columns.index(source)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, rows):
+                part = batch.slice(low, rows)
+                yield pa.RecordBatch.from_arrays([*part.columns, *computed(part.column(place))],
+                                                 [*part.schema.names, *(f.name for f in fields)])
+
+    return df.mapInArrow(add, StructType([*df.schema.fields, *fields]))
+
+
+def encode(docs: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids",
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of every whole text in a column ``ids``.
 
-    A null text encodes like an empty one, to no ids. Special tokens are ordinary text.
+    A null text encodes like an empty one, to no ids. Special tokens are ordinary
+    text. With ``decoded``, a column of that name holds the bytes that the ids
+    decode to. Columns of these names are replaced.
     """
     name = _ship(docs.sparkSession, ranks_path)
+    fields = [StructField(ids, ArrayType(IntegerType())), *([StructField(decoded, BinaryType())] if decoded else [])]
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        coder = _shipped(name)
-        for texts in batches:
-            yield pd.Series([np.array(coder.encode(t or ""), np.int32) for t in texts], dtype=object)
+    def encoded(texts: pa.Array) -> list[pa.Array]:
+        coder, found, back = _shipped(name), [], []
+        for t in texts.to_pylist():
+            tokens = coder.encode(t or "")
+            found.append(np.array(tokens, np.int32))
+            if decoded:
+                back.append(coder.decode(tokens))
+        return [pa.array(found, pa.list_(pa.int32())), *([pa.array(back, pa.binary())] if decoded else [])]
 
-    return docs.withColumn(ids, encoded(F.col(text)))
+    return _with_columns(docs, text, fields, encoded, ROWS)
 
 
 def decode(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """``tokens`` with the bytes that the ids stand for; null ids decode to no bytes."""
     name = _ship(tokens.sparkSession, ranks_path)
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decoded(rows: pa.Array) -> list[pa.Array]:
         coder = _shipped(name)
-        for rows in batches:
-            yield pd.Series([coder.decode(() if r is None else r.tolist()) for r in rows], dtype=object)
+        return [pa.array([coder.decode(r or ()) for r in rows.to_pylist()], pa.binary())]
 
-    return tokens.withColumn(to, decoded(F.col(ids)))
+    return _with_columns(tokens, ids, [StructField(to, BinaryType())], decoded, ROWS)

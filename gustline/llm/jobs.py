@@ -86,9 +86,8 @@ def secrets_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of what they decode to."""
-    path = ranks_path()
-    tokens = byte_pairs.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), path).drop("text")
-    return byte_pairs.decode(tokens, path).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return byte_pairs.encode(docs, ranks_path(), decoded="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
