@@ -41,8 +41,7 @@ def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, their number, and the text they decode to."""
-    encoded = byte_pairs.encode(docs, ranks_path()).drop("text")
-    return (byte_pairs.decode(encoded, ranks_path()).withColumn("n_tokens", F.size("token_ids"))
+    return (byte_pairs.encode(docs, ranks_path(), decoded="decoded").withColumn("n_tokens", F.size("token_ids"))
             .withColumn("text", F.col("decoded").cast("string")).drop("decoded"))
 
 
