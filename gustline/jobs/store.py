@@ -29,7 +29,7 @@ def open_seeded_store(spark: SparkSession, tables_dir: str, label: str,
     """A new store under the shared work folder, seeded with the given existing tables."""
     store = Store(spark, new_work_dir(spark, label))
     for name in tables:
-        store.insert(name, read_table(spark, tables_dir, name))
+        store.seed(name, read_table(spark, tables_dir, name))
     return store
 
 

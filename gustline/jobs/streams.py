@@ -1,6 +1,6 @@
 """Streaming jobs over the feed table's folder, run to completion with ``availableNow``.
 
-Each job streams the ``readings`` files of ``tables_dir`` into a fresh work
+Each job streams the ``readings`` table of ``tables_dir``, one file or many, into a fresh work
 folder under ``spark.checkpoint.dir`` (checkpoint and state tables) and
 returns its output table as read back. Running the same stream again with the
 same work folder resumes from its checkpoint.
@@ -13,40 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.jobs import feed as feed_jobs
 from gustline.jobs.store import open_seeded_store
 from gustline.plans.store import new_work_dir
+from gustline.sources.tables import table_path
 from gustline.streaming import feed as S
 
-FEED_FILES = "readings.parquet"
-
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed key once, the first delivered, maintained by a stream."""
-    return S.stream_dedup(spark, tables_dir, new_work_dir(spark, "stream-dedup"), FEED_FILES)
+    return S.stream_dedup(spark, table_path(tables_dir, "readings"), new_work_dir(spark, "stream-dedup"))
 
 
 def stream_limit_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-limit alerts of the streamed feed, one per delivery and sensor."""
-    return S.stream_limit_alerts(spark, tables_dir, new_work_dir(spark, "stream-alerts"), FEED_FILES)
+    return S.stream_limit_alerts(spark, table_path(tables_dir, "readings"), new_work_dir(spark, "stream-alerts"))
 
 
 def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per turbine-day power summary of the streamed feed, late rows included."""
-    return S.stream_daily_summary(spark, tables_dir, new_work_dir(spark, "stream-summary"), FEED_FILES)
+    return S.stream_daily_summary(spark, table_path(tables_dir, "readings"), new_work_dir(spark, "stream-summary"))
 
 
 def stream_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling anomalies of the streamed feed, revised by late rows."""
-    return S.stream_anomalies(spark, tables_dir, new_work_dir(spark, "stream-anomalies"), FEED_FILES)
+    return S.stream_anomalies(spark, table_path(tables_dir, "readings"), new_work_dir(spark, "stream-anomalies"))
 
 
 def stream_gateway_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery delay per gateway and arrival hour of the streamed feed."""
-    return S.stream_gateway_lag(spark, tables_dir, new_work_dir(spark, "stream-lag"), FEED_FILES)
+    return S.stream_gateway_lag(spark, table_path(tables_dir, "readings"), new_work_dir(spark, "stream-lag"))
 
 
 def stream_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings store kept current with cleaned rows of the streamed feed."""
     store = open_seeded_store(spark, tables_dir, "stream-ingest", ("turbine_readings",))
-    return S.stream_feed_ingest(spark, tables_dir, store, f"{store.root}/_stream", FEED_FILES)
+    return S.stream_feed_ingest(spark, table_path(tables_dir, "readings"), store, f"{store.root}/_stream")
 
 
 # Expected-result SQL (DuckDB): what each stream holds once the whole feed has arrived.

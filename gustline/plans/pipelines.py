@@ -49,13 +49,14 @@ def seed_store(spark: SparkSession, store: Store, readings: DataFrame, summary:
     return store
 
 
-def score_days(store: Store, batch_totals: DataFrame, window_days: int = HISTORY_DAYS,
+def score_days(store: Store, batch_totals: DataFrame, window_days: int | None = HISTORY_DAYS,
                sigma: float = ANOMALY_SIGMA) -> DataFrame:
     """Flag each batch turbine-day against the stored totals of its previous days.
 
     Batch totals and stored totals (only the dates the batch needs) are put in
     one table of turbine-days; a calendar-range window per turbine computes
-    the baseline from stored rows only, and the batch rows are kept.
+    the baseline from stored rows only, and the batch rows are kept. Without
+    ``window_days`` the baseline is the whole history before a day.
     """
     # The batch's date range (one small row) becomes literal bounds, so the
     # stored readings are read only for the date partitions the scores need.
@@ -63,12 +64,13 @@ def score_days(store: Store, batch_totals: DataFrame, window_days: int = HISTORY
     if lo is None:
         return store.spark.createDataFrame([], store.read("daily_anomalies").schema)
     stored = (A.store_daily_totals(store.read("turbine_readings"),
-                                   lo - _dt.timedelta(days=window_days), hi)
+                                   None if window_days is None else lo - _dt.timedelta(days=window_days), hi)
               .select(TURBINE_ID, "date", "total_power_output")
               .withColumn("_today", F.lit(False)))
     today = batch_totals.select(TURBINE_ID, "date", "total_power_output").withColumn("_today", F.lit(True))
     days = stored.unionByName(today)
-    w = (Window.partitionBy(TURBINE_ID).orderBy(F.unix_date("date")).rangeBetween(-window_days, -1))
+    w = (Window.partitionBy(TURBINE_ID).orderBy(F.unix_date("date")).rangeBetween(
+        Window.unboundedPreceding if window_days is None else -window_days, -1))
     hist = F.when(~F.col("_today"), F.col("total_power_output"))
     based = days.withColumns({
         "hist_mean_daily_output": F.avg(hist).over(w),
@@ -84,7 +86,7 @@ def score_days(store: Store, batch_totals: DataFrame, window_days: int = HISTORY
 
 
 def load_cleaned(store: Store, cleaned: DataFrame, score: bool, update_existing: bool = False,
-                 window_days: int = HISTORY_DAYS, sigma: float = ANOMALY_SIGMA) -> DataFrame:
+                 window_days: int | None = HISTORY_DAYS, sigma: float = ANOMALY_SIGMA) -> DataFrame:
     """Store cleaned rows and their summaries, then score and store anomalies.
 
     Readings are inserted (stored keys win) or, with ``update_existing``,
@@ -124,7 +126,7 @@ def _with_line_order(rows: DataFrame) -> DataFrame:
 
 
 def run_batch(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame, file_path: str,
-              target_date=None, update_existing: bool = False, window_days: int = HISTORY_DAYS,
+              target_date=None, update_existing: bool = False, window_days: int | None = HISTORY_DAYS,
               sigma: float = ANOMALY_SIGMA) -> DataFrame:
     """Load one landing CSV file, optionally only ``target_date``, and score that day.
 
@@ -166,7 +168,7 @@ def bulk_load(store: Store, files: DataFrame, lines: DataFrame, groups: DataFram
 
 
 def backfill(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame,
-             group_name: str | None = None, window_days: int = HISTORY_DAYS,
+             group_name: str | None = None, window_days: int | None = HISTORY_DAYS,
              sigma: float = ANOMALY_SIGMA) -> DataFrame:
     """Load every accepted dated snapshot (of one group folder, or all) as one job."""
     if group_name is not None:
@@ -180,7 +182,7 @@ def backfill(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame
 
 
 def load_feed_day(store: Store, readings: DataFrame, target_date, update_existing: bool = False,
-                  window_days: int = HISTORY_DAYS, sigma: float = ANOMALY_SIGMA) -> DataFrame:
+                  window_days: int | None = HISTORY_DAYS, sigma: float = ANOMALY_SIGMA) -> DataFrame:
     """The daily load on the typed feed: clean one day, store it, summarise and score it."""
     day_rows = C.filter_date(readings, _date(target_date))
     cleaned = C.clean_readings(day_rows, "daily")

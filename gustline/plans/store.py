@@ -98,18 +98,25 @@ class Store:
         literal partition filters so only those partitions of the store are read."""
         return [r[0] for r in staged.select("date").distinct().collect()]
 
+    def seed(self, table: str, rows: DataFrame) -> DataFrame:
+        """Fill an empty store from an existing table in one write; of repeated keys, one row."""
+        schema, key = STORE_TABLES[table]
+        (by_date(first_per_key(conform(rows, table), key)).select(*[f.name for f in schema.fields])
+         .write.partitionBy("date").parquet(self.path(table)))
+        return self.read(table)
+
     def insert(self, table: str, incoming: DataFrame) -> DataFrame:
         """Append incoming rows whose key is not stored; returns the table read back.
 
-        Incoming rows are staged once (one row per key) and checked against
-        the contract; the stored keys are read only from the date partitions
+        Incoming rows are staged once and checked against the contract, which
+        refuses nulls and repeated keys; the stored keys are read only from the date partitions
         those rows fall on, and the rows with new keys are appended. The
         append's scan of stored keys lists files before the job writes, so it
         never sees its own output.
         """
         schema, key = STORE_TABLES[table]
         cols = [f.name for f in schema.fields]
-        staged_in, in_path = self._stage(first_per_key(conform(incoming, table), key), table)
+        staged_in, in_path = self._stage(conform(incoming, table), table)
         try:
             assert_contract(staged_in, table)
             dates = self._touched_dates(staged_in)
@@ -126,8 +133,9 @@ class Store:
         table = "turbine_readings"
         schema, key = STORE_TABLES[table]
         cols = [f.name for f in schema.fields]
-        staged_in, in_path = self._stage(first_per_key(conform(incoming, table), key), table)
+        staged_in, in_path = self._stage(conform(incoming, table), table)
         try:
+            assert_contract(staged_in, table)
             dates = self._touched_dates(staged_in)
             if not dates:
                 return self.read(table)
@@ -135,7 +143,6 @@ class Store:
             merged = upsert_rows(existing, staged_in, key)
             staged, staged_path = self._stage(merged, table)
             try:
-                assert_contract(staged, table)
                 (by_date(staged.select(*cols)).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic")
                  .partitionBy("date").parquet(self.path(table)))
@@ -146,24 +153,34 @@ class Store:
         return self.read(table)
 
     def record_verdicts(self, verdicts: DataFrame) -> DataFrame:
-        """Keep file verdicts beside the stores: one row per file, first verdict kept.
+        """Keep file verdicts beside the stores; returns the latest one of each file.
 
         Rejected files are listed here with their reasons and never loaded,
-        which is their quarantine. Returns the verdict table read back.
+        which is their quarantine. The table is a log: a file that is judged
+        anew, such as a corrected one, gets another row if its verdict changed.
         """
         cols = ["file_path", "group_id", "accepted", "reasons", "first_bad_line", "size_bytes",
                 "file_date", "is_snapshot"]
         path = self.path("file_verdicts")
         incoming = verdicts.select(*cols)
         if path_exists(self.spark, path):
-            incoming = incoming.join(self.spark.read.parquet(path).select("file_path"),
-                                     "file_path", "left_anti")
-        staged, staged_path = self._stage(incoming, "file_verdicts")
+            known = latest_verdicts(self.spark.read.parquet(path)).select(*[F.col(c).alias(f"known_{c}") for c in cols])
+            same = F.lit(True)
+            for c in cols:
+                same = same & F.col(c).eqNullSafe(F.col(f"known_{c}"))
+            incoming = incoming.join(known, same & (F.col("file_path") == F.col("known_file_path")), "left_anti")
+        staged, staged_path = self._stage(incoming.withColumn("recorded_at", F.current_timestamp()), "file_verdicts")
         try:
             staged.write.mode("append").parquet(path)
         finally:
             remove_own_dir(self.spark, staged_path)
-        return self.spark.read.parquet(path)
+        return latest_verdicts(self.spark.read.parquet(path))
+
+
+def latest_verdicts(log: DataFrame) -> DataFrame:
+    """The verdict last recorded for each file."""
+    last = F.max_by(F.struct(*log.columns), "recorded_at").alias("last")
+    return log.groupBy("file_path").agg(last).select("last.*").drop("recorded_at")
 
 
 def by_date(df: DataFrame, column: str = "date") -> DataFrame:
@@ -193,20 +210,9 @@ def first_per_key(df: DataFrame, key) -> DataFrame:
     return df.groupBy(*key).agg(first.alias("_r")).select(*key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
-def insert_new_rows(existing: DataFrame, incoming: DataFrame, key) -> DataFrame:
-    """Incoming rows whose key is not in ``existing`` (a stored key wins)."""
-    return first_per_key(incoming, key).join(existing.select(*key), list(key), "left_anti")
-
-
-def insert_merge(existing: DataFrame, incoming: DataFrame, key) -> DataFrame:
-    """The table after an insert merge: stored rows plus incoming rows with new keys."""
-    return existing.unionByName(insert_new_rows(existing, incoming, key))
-
-
 def upsert_rows(existing: DataFrame, incoming: DataFrame, key) -> DataFrame:
     """The table after an upsert merge: incoming rows replace stored rows of the same key."""
-    inc = first_per_key(incoming, key)
-    return existing.join(inc.select(*key), list(key), "left_anti").unionByName(inc)
+    return existing.join(incoming.select(*key), list(key), "left_anti").unionByName(incoming)
 
 
 def contract_checks(df: DataFrame, table: str, table_name: str | None = None,

@@ -7,8 +7,9 @@ count, while a table keeps every first delivery and lets each micro-batch
 recompute exactly the turbine-days it touched.
 
 * The *ledger* holds the first delivery of every key (timestamp, turbine_id),
-  sensors as delivered, partitioned by the reading's date. The feed is read
-  in delivery order, so the first delivery is the one with the smallest seq.
+  sensors as delivered, partitioned by the reading's date. Files may arrive in
+  any order: a delivery with a smaller seq than the one held is appended too, and
+  reading the ledger keeps the smallest.
 * The *deliveries* table holds every distinct delivery (one row per seq),
   partitioned by arrival date; copies of a delivery share a seq and are
   kept once.
@@ -101,10 +102,10 @@ class FeedLedger:
         df = read_or_empty(self.spark, self.path, self.schema).select(*LEDGER_COLUMNS)
         if dates is not None:
             df = df.where(F.col("date").isin(dates))
-        return df
+        return dedup_readings(df).select(*LEDGER_COLUMNS)
 
     def add(self, batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, list]:
-        """Append the batch's first deliveries of unseen keys; returns (touched days, dates).
+        """Append the batch's deliveries that are the first of their key so far; returns (touched days, dates).
 
         The touched turbine-days are those of every keyed row in the batch,
         whether or not it was new, so that a replayed batch recomputes the
@@ -115,8 +116,9 @@ class FeedLedger:
         dates = batch_dates(first)
         if not dates:
             return first.select(TURBINE_ID, "date"), []
-        known = self.read(dates).select(TIMESTAMP, TURBINE_ID)
-        new = scratch.stage(first.join(known, [TIMESTAMP, TURBINE_ID], "left_anti")
+        known = self.read(dates).select(TIMESTAMP, TURBINE_ID, F.col("seq").alias("known_seq"))
+        new = scratch.stage(first.join(known, [TIMESTAMP, TURBINE_ID], "left")
+                            .where("known_seq IS NULL OR seq < known_seq")
                             .select(*LEDGER_COLUMNS), "new")
         by_date(new).write.mode("append").partitionBy("date").parquet(self.path)
         touched = scratch.stage(first.select(TURBINE_ID, "date").distinct(), "touched")

@@ -28,14 +28,14 @@ def ts(minutes):
 
 
 def base_fixture():
-    """Six readings of two turbines, five minutes apart (integer sensor values)."""
+    """Six readings of turbines 3 and 8, ten minutes apart."""
     return [
-        (1, ts(0), 1, 10.0, 90.0, 100.0),
-        (2, ts(5), 1, 15.0, 90.0, 150.0),
-        (3, ts(10), 1, 12.0, 90.0, 120.0),
-        (4, ts(15), 2, 5.0, 180.0, 50.0),
-        (5, ts(20), 2, 0.0, 180.0, 0.0),
-        (6, ts(25), 2, 8.0, 180.0, 70.0),
+        (1, ts(0), 3, 7.5, 210.0, 640.0),
+        (2, ts(10), 3, 9.0, 215.0, 910.0),
+        (3, ts(20), 3, 8.0, 220.0, 700.0),
+        (4, ts(30), 8, 12.5, 35.0, 1500.0),
+        (5, ts(40), 8, 11.0, 40.0, 1320.0),
+        (6, ts(50), 8, 13.0, 45.0, 1610.0),
     ]
 
 
@@ -48,11 +48,11 @@ def as_tuples(df, cols):
 
 
 def test_dedup_keeps_first_delivery(spark):
-    data = base_fixture() + [(7, ts(0), 1, 99.0, 1.0, 1.0)]
+    data = base_fixture() + [(7, ts(0), 3, 99.0, 1.0, 1.0)]
     out = C.dedup_readings(rows(spark, data))
     assert out.count() == 6
-    first = out.where(F.col("turbine_id") == 1).where(F.col("timestamp") == ts(0)).first()
-    assert (first["seq"], first["wind_speed"]) == (1, 10.0)
+    first = out.where(F.col("turbine_id") == 3).where(F.col("timestamp") == ts(0)).first()
+    assert (first["seq"], first["wind_speed"]) == (1, 7.5)
 
 
 def test_dedup_keeps_incomplete_first_over_complete_later(spark):
@@ -63,12 +63,12 @@ def test_dedup_keeps_incomplete_first_over_complete_later(spark):
 
 def test_forward_fill_fills_two_cells(spark):
     data = base_fixture()
-    data[2] = (3, ts(10), 1, None, 90.0, 120.0)
-    data[4] = (5, ts(20), 2, 0.0, 180.0, None)
+    data[1] = (2, ts(10), 3, None, 215.0, 910.0)
+    data[5] = (6, ts(50), 8, 13.0, 45.0, None)
     filled = C.forward_fill(prepared(rows(spark, data)))
     got = {(r["turbine_id"], r["timestamp"]): r for r in filled.collect()}
-    assert got[(1, ts(10))]["wind_speed"] == 15.0
-    assert got[(2, ts(20))]["power_output"] == 50.0
+    assert got[(3, ts(10))]["wind_speed"] == 7.5
+    assert got[(8, ts(50))]["power_output"] == 1320.0
     assert filled.count() == 6
 
 
@@ -148,19 +148,15 @@ def test_physical_limits_nan_and_null_pass(spark):
 
 def test_physical_limits_custom_bound_and_unknown_column(spark):
     data = base_fixture()
-    data[3] = (4, ts(15), 2, 25.0, 180.0, 50.0)
-    data[4] = (5, ts(20), 2, 3.0, 180.0, 0.0)
-    out = C.physical_limits(rows(spark, data), {"wind_speed": (5.0, 20.0), "rotor_rpm": (0.0, 1.0)})
-    assert sorted(r["seq"] for r in out.collect()) == [1, 2, 3, 6]
+    out = C.physical_limits(rows(spark, data), {"wind_speed": (8.0, 12.5), "rotor_rpm": (0.0, 1.0)})
+    assert sorted(r["seq"] for r in out.collect()) == [2, 3, 4, 5]
 
 
 def test_clean_chain_on_six_row_fixture(spark):
     data = base_fixture()
-    data[2] = (3, ts(10), 1, 25.0, 90.0, 120.0)
-    data[4] = (5, ts(20), 2, 3.0, 180.0, 0.0)
-    cfg = CleaningConfig(limits={"wind_speed": (5.0, 20.0)})
+    cfg = CleaningConfig(limits={"wind_speed": (8.0, 12.5)})
     out = C.clean_readings(rows(spark, data), "daily", cfg)
-    assert sorted(r["timestamp"] for r in out.collect()) == [ts(0), ts(5), ts(15), ts(25)]
+    assert sorted(r["timestamp"] for r in out.collect()) == [ts(10), ts(20), ts(30), ts(40)]
 
 
 def _std_flags(spark, values):

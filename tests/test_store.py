@@ -32,7 +32,7 @@ def store(spark):
 
 def test_insert_keeps_stored_rows_and_is_idempotent(spark, store):
     store.insert("turbine_readings", readings(spark, [(t(1), 1, 1.0, 1.0, 1.0), (t(2), 1, 2.0, 2.0, 2.0)]))
-    incoming = readings(spark, [(t(1), 1, 9.0, 9.0, 9.0), (t(3), 1, 3.0, 3.0, 3.0), (t(3), 1, 4.0, 4.0, 4.0)])
+    incoming = readings(spark, [(t(1), 1, 9.0, 9.0, 9.0), (t(3), 1, 3.0, 3.0, 3.0)])
     once = table(store.insert("turbine_readings", incoming))
     twice = table(store.insert("turbine_readings", incoming))
     assert once == twice
@@ -56,6 +56,13 @@ def test_upsert_overwrites_conflicts_and_spares_other_dates(spark, store):
     assert before == after
 
 
+def test_repeated_keys_are_refused(spark, store):
+    twice = readings(spark, [(t(3), 1, 3.0, 3.0, 3.0), (t(3), 1, 4.0, 4.0, 4.0)])
+    for write in (lambda: store.insert("turbine_readings", twice), lambda: store.upsert_readings(twice)):
+        with pytest.raises(ContractViolation):
+            write()
+
+
 def test_contract_refuses_nulls(spark, store):
     bad = readings(spark, [(t(1), 1, None, 1.0, 1.0)])
     with pytest.raises(ContractViolation):
