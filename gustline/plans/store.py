@@ -57,6 +57,11 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_path(spark, path)
     return bool(fs.exists(jpath))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.cleaning import dedup_readings, drop_null_keys
-from gustline.plans.store import by_date, path_exists, remove_own_dir
+from gustline.plans.store import by_date, is_file, path_exists, remove_own_dir
 from gustline.schema import READINGS_FEED, SENSORS, TIMESTAMP, TURBINE_ID
 
 LEDGER_COLUMNS = ["seq", TIMESTAMP, TURBINE_ID, *SENSORS, "date"]
@@ -37,7 +37,9 @@ LEDGER_COLUMNS = ["seq", TIMESTAMP, TURBINE_ID, *SENSORS, "date"]
 
 def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The typed feed folder as a stream of Parquet files, in arrival order."""
+    """The typed feed, a folder of Parquet files or a single one, as a stream in arrival order."""
+    if is_file(spark, feed_dir):  # a stream watches folders
+        feed_dir, _, file_glob = feed_dir.rpartition("/")
     reader = spark.readStream.schema(READINGS_FEED).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

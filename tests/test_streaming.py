@@ -87,3 +87,20 @@ def test_stream_alerts_once_per_delivery(spark, feed_parts):
                                 max_files_per_trigger=2)
     assert got.count() == got.select("seq", "sensor").distinct().count()
     assert got.count() == S.limit_alerts(src.dropDuplicates(["seq"])).count()
+
+
+def test_dedup_of_many_files_in_reverse_order_over_several_batches(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from gustline.operators.cleaning import dedup_readings, drop_null_keys
+    from gustline.plans.store import new_work_dir
+    from gustline.streaming import feed
+
+    day = (spark.read.parquet(f"{data_dir}/sf0.001/readings.parquet")
+           .where("timestamp >= '2024-04-01' AND timestamp < '2024-04-03'"))
+    again = day.withColumn("seq", F.col("seq") + 10_000_000).withColumn("power_output", F.lit(1.0))
+    again.coalesce(1).write.parquet(f"{tmp_path}/feed")  # the later deliveries arrive first
+    day.coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+    got = feed.stream_dedup(spark, f"{tmp_path}/feed", new_work_dir(spark, "reverse"), max_files_per_trigger=1)
+    want = dedup_readings(drop_null_keys(day))
+    assert sorted(r["seq"] for r in got.collect()) == sorted(r["seq"] for r in want.collect())
