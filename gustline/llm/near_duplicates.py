@@ -13,7 +13,8 @@ resemble it more than each other. Instead of all pairs, a bucket compares its
 members with its hub: the member that shares most buckets with others, which is
 the original where there is one. Members that differ from their hub are then
 held against all members of their buckets in register space, in blocks of
-bounded size, and the best match of each is verified too.
+bounded size. The best match of each is verified, then more of them for as long
+as that finds new links.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 #: Members of one hub, and of one bucket, that a task holds against each other at a time.
 BLOCK = 2000
+#: How many times more matches of an open member are verified after each turn that found links.
+WIDER = 8
 #: Share of equal registers from which a pair is verified: four standard errors below the limit.
 LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 
@@ -129,30 +132,33 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
             .mapInPandas(_verified(similarity), "a binary, b binary, similarity double"))
 
 
-def _best_matches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each open row, the member of another class in its block with most equal registers."""
-    group, members = None, []
-    for batch in batches:
-        found = []
-        regs = np.frombuffer(b"".join(batch["registers"]), np.uint8).reshape(-1, REGISTERS)
-        for key, part, seeks, node, label, own in zip(batch["key"], batch["part"], batch["seeks"], batch["node"],
-                                                      batch["label"], regs):
-            if group != (key, part):
-                group, members, table = (key, part), [], None
-            if not seeks:
-                members.append((node, label, own))
-                table = None
-                continue
-            if not members:
-                continue
-            if table is None:
-                table = np.stack([m[2] for m in members])
-                labels = np.array([m[1] for m in members], object)
-            equal = np.where(labels == label, 0, (table == own).sum(axis=1))
-            best = int(equal.argmax())
-            if equal[best] >= LIKELY * REGISTERS:
-                found.append((members[best][0], node))
-        yield pd.DataFrame(found, columns=["hub", "node"])
+def _likely_matches(most: int):
+    """The ``most`` members of other classes in an open row's block that agree best, if they agree in enough registers."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, members = None, []
+        for batch in batches:
+            found = []
+            regs = np.frombuffer(b"".join(batch["registers"]), np.uint8).reshape(-1, REGISTERS)
+            for key, part, seeks, node, label, own in zip(batch["key"], batch["part"], batch["seeks"], batch["node"],
+                                                          batch["label"], regs):
+                if group != (key, part):
+                    group, members, table = (key, part), [], None
+                if not seeks:
+                    members.append((node, label, own))
+                    table = None
+                    continue
+                if not members:
+                    continue
+                if table is None:
+                    table = np.stack([m[2] for m in members])
+                    labels = np.array([m[1] for m in members], object)
+                equal = np.where(labels == label, 0, (table == own).sum(axis=1))
+                best = np.argsort(-equal, kind="stable")[:most]
+                found += [(members[i][0], node) for i in best if equal[i] >= LIKELY * REGISTERS]
+            yield pd.DataFrame(found, columns=["hub", "node"])
+
+    return search
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, text: str = "text") -> DataFrame:
@@ -183,14 +189,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, text: str =
     links = stage.write(_verify(pairs, texts, similarity))
     labels = connected_components(links, stage)
 
-    # members in another class than their hub: hold them against their whole buckets
-    classed = (members.join(labels, "node", "left")
-               .select("key", "size", "node", F.coalesce("label", "node").alias("label")))
-    hub_class = hubs.join(labels, F.col("hub") == F.col("node"), "left").select(
-        "key", F.coalesce("label", "hub").alias("hub_label"))
-    open_rows = stage.write(classed.where("size > 2").join(hub_class, "key").where("label != hub_label")
-                            .drop("hub_label"))
-    if not open_rows.isEmpty():
+    # Members in another class than their hub: hold them against their whole buckets, and verify
+    # ever more of their best matches until that links nothing new.
+    most = 1
+    while True:
+        classed = (members.join(labels, "node", "left")
+                   .select("key", "size", "node", F.coalesce("label", "node").alias("label")))
+        hub_class = hubs.join(labels, F.col("hub") == F.col("node"), "left").select(
+            "key", F.coalesce("label", "hub").alias("hub_label"))
+        open_rows = stage.write(classed.where("size > 2").join(hub_class, "key").where("label != hub_label")
+                                .drop("hub_label"))
+        if open_rows.isEmpty():
+            break
         parts = F.ceil(F.col("size") / BLOCK).cast("int")
         held = (classed.join(open_rows.select("key").distinct(), "key", "left_semi")
                 .withColumn("part", F.pmod(F.hash("node"), parts)).withColumn("seeks", F.lit(False)))
@@ -199,10 +209,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, text: str =
         more = (held.unionByName(seeking).join(signed.select("node", "registers"), "node")
                 .select("key", "part", "seeks", "node", "label", "registers").repartition("key", "part")
                 .sortWithinPartitions("key", "part", "seeks")
-                .mapInPandas(_best_matches, "hub binary, node binary").distinct())
-        more = stage.write(more.join(pairs, ["hub", "node"], "left_anti"))
-        links = stage.write(links.unionByName(_verify(more, texts, similarity)))
+                .mapInPandas(_likely_matches(most), "hub binary, node binary"))
+        tested = pairs.unionByName(pairs.select(F.col("node").alias("hub"), F.col("hub").alias("node")))
+        more = stage.write(more.distinct().join(tested, ["hub", "node"], "left_anti"))
+        pairs = pairs.unionByName(more)
+        found = stage.write(_verify(more, texts, similarity))
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
         labels = connected_components(links, stage)
+        most *= WIDER
     degree = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
               .agg(F.count("*").alias("links")))
     return (signed.select("node").join(labels, "node", "left").join(degree, "node", "left")
