@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from gustline.llm import byte_pairs, decontamination, language, near_duplicates, personal_data
 from gustline.llm.jobs import ranks_path
-from gustline.llm.staging import Staging
+from gustline.llm.staging import Staging, bound_batches
 from gustline.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; it fills a missing ``lang``."""
+    bound_batches(spark)
     found = language.identify(docs, language.train(docs), to="_language")
     return (found.where(F.col("_language.lang") != language.UNKNOWN)
             .withColumn("lang", F.coalesce("lang", "_language.lang")).select(*docs.columns))
@@ -24,11 +25,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near duplicates: that with the smallest id."""
+    bound_batches(spark)
     return near_duplicates.keep_one(docs)
 
 
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
+    bound_batches(spark)
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     leaks = Staging(spark, "leaks").write(leaks.select("doc_id").distinct())
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
@@ -36,11 +39,13 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with placeholders for personal data."""
+    bound_batches(spark)
     return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, their number, and the text they decode to."""
+    bound_batches(spark)
     return (byte_pairs.encode(docs, ranks_path(), decoded="decoded").withColumn("n_tokens", F.size("token_ids"))
             .withColumn("text", F.col("decoded").cast("string")).drop("decoded"))
 

@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gustline.plans.store import new_work_dir
 
 
+#: Rows that a Python worker gets at a time. Spark's default of 10,000 suits narrow rows, not whole texts.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to ``BATCH_ROWS``, so that workers need little memory beside the JVM.
+
+    A smaller size that is already set stays.
+    """
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 class Staging:
     """Writes tables that several later steps read, into a new folder of the shared work folder.
 

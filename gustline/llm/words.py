@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 SHINGLE_WORDS = 5
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 SLICE_TEXTS = 4096
 _TABLE = 1 << 17
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
