@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -37,3 +38,19 @@ def test_backfill_and_watch_from_a_folder(spark):
                  "--checkpoint", f"{watched}/_ckpt", "--max-files-per-trigger", "1"], spark) == 0
     assert Store(spark, watched).read("turbine_readings").count() == 24
     assert spark.read.parquet(f"{watched}/file_verdicts").count() == 2
+
+
+def test_window_days_decides_which_history_counts(spark):
+    # Made-up feed: three ordinary days, then an extreme one long after them.
+    rows = [(d * 10 + h, dt.datetime(2024, 4, d, h), 1, 5.0, 100.0, 1000.0 if d == 20 else 100.0 + d)
+            for d in (1, 2, 3, 20) for h in range(6)]
+    feed = spark.createDataFrame(rows, "seq long, timestamp timestamp_ntz, turbine_id long, wind_speed double, "
+                                       "wind_direction double, power_output double")
+    path = new_work_dir(spark, "test-cli-feed")
+    feed.write.parquet(path)
+    for window, flagged in (("7", 0), ("all", 1)):
+        store = Store(spark, new_work_dir(spark, "test-cli-window"))
+        store.seed("turbine_readings", feed.where("timestamp < '2024-04-10'"))
+        assert main(["feed-day", "--feed", path, "--store", store.root, "--date", "2024-04-20",
+                     "--window-days", window], spark) == 0
+        assert store.read("daily_anomalies").count() == flagged
