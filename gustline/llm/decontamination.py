@@ -38,7 +38,10 @@ _FILTER_BITS, _START_BITS = 18, 18
 
 
 class Walk(NamedTuple):
-    """One repetition for items of one length class, with what the items show at its sampled steps."""
+    """One repetition for items of one length class, with what the items show at its sampled steps.
+
+    The filters hold one bit per slot, as every Python worker has a copy of the index.
+    """
 
     seed: int
     steps: tuple[int, ...]
@@ -71,7 +74,9 @@ def _seen(tokens: np.ndarray, at: np.ndarray, walk_seed: int, steps: tuple[int,
             if filters is None:
                 partial.append((key, at))
             else:
-                hit = np.flatnonzero(filters[steps.index(step)][key >> np.uint64(64 - _FILTER_BITS)])
+                slot = key >> np.uint64(64 - _FILTER_BITS)
+                held = filters[steps.index(step)][slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)
+                hit = np.flatnonzero(held & np.uint8(1))
                 origin, key, at, word = origin[hit], key[hit], at[hit], word[hit]
         at = np.minimum(at + (word >> np.uint64(step) & np.uint64(1)).astype(np.int64), last)
     return origin, key, partial
@@ -110,7 +115,7 @@ def build_index(ids: list[int], texts: list[str]) -> Index:
                     for keys, _ in partial:
                         bits = np.zeros(1 << _FILTER_BITS, bool)
                         bits[keys[told] >> np.uint64(64 - _FILTER_BITS)] = True
-                        filters.append(bits)
+                        filters.append(np.packbits(bits, bitorder="little"))
                     starts[found.hashes[at[told]] >> np.uint64(64 - _START_BITS)] |= np.uint64(1 << len(walks) % 64)
                     order = np.flatnonzero(told)[np.argsort(key[told], kind="stable")]
                     walks.append(Walk(seed, steps, filters, key[order], items[order], skipped[order]))
