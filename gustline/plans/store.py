@@ -133,8 +133,12 @@ class Store:
             remove_own_dir(self.spark, in_path)
         return self.read(table)
 
-    def upsert_readings(self, incoming: DataFrame) -> DataFrame:
-        """Readings with incoming sensor values on key conflicts; only touched dates rewritten."""
+    def upsert_readings(self, incoming: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+        """Readings with incoming sensor values on key conflicts; only touched dates rewritten.
+
+        Stored rows whose timestamp, turbine_id and date are in ``withdrawn`` are
+        removed, unless they come in again.
+        """
         table = "turbine_readings"
         schema, key = STORE_TABLES[table]
         cols = [f.name for f in schema.fields]
@@ -142,15 +146,23 @@ class Store:
         try:
             assert_contract(staged_in, table)
             dates = self._touched_dates(staged_in)
+            if withdrawn is not None:
+                dates = sorted({*dates, *self._touched_dates(withdrawn)})
             if not dates:
                 return self.read(table)
             existing = self.read(table).where(F.col("date").isin(dates))
+            if withdrawn is not None:
+                existing = existing.join(withdrawn.select(*key), list(key), "left_anti")
             merged = upsert_rows(existing, staged_in, key)
             staged, staged_path = self._stage(merged, table)
             try:
                 (by_date(staged.select(*cols)).write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic")
                  .partitionBy("date").parquet(self.path(table)))
+                if withdrawn is not None:  # a dynamic overwrite leaves dates without any row as they were
+                    for date in set(dates) - set(self._touched_dates(staged)):
+                        (staged.where(F.lit(False)).select(*cols).drop("date").write.mode("overwrite")
+                         .parquet(f"{self.path(table)}/date={date}"))
             finally:
                 remove_own_dir(self.spark, staged_path)
         finally:

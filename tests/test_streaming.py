@@ -104,3 +104,50 @@ def test_dedup_of_many_files_in_reverse_order_over_several_batches(spark, data_d
     got = feed.stream_dedup(spark, f"{tmp_path}/feed", new_work_dir(spark, "reverse"), max_files_per_trigger=1)
     want = dedup_readings(drop_null_keys(day))
     assert sorted(r["seq"] for r in got.collect()) == sorted(r["seq"] for r in want.collect())
+
+
+def test_feed_ingest_removes_its_own_rows_that_become_outliers(spark, tmp_path):
+    """Made-up deliveries: a high value passes among few readings and is an outlier among many."""
+    import datetime as dt
+
+    from gustline.plans.store import Store
+    from gustline.schema import READINGS_FEED
+
+    def deliver(name, values, first_seq, first_hour=0):
+        rows = [(first_seq + i, dt.datetime(2024, 4, 1, first_hour + i), 1, 5.0, 90.0, v,
+                 dt.datetime(2024, 4, 1, 23), "g") for i, v in enumerate(values)]
+        df = spark.createDataFrame(rows, READINGS_FEED)
+        df.coalesce(1).write.parquet(f"{tmp_path}/{name}")
+        part = [f for f in os.listdir(f"{tmp_path}/{name}") if f.endswith(".parquet")][0]
+        os.makedirs(f"{tmp_path}/feed", exist_ok=True)
+        shutil.copy(f"{tmp_path}/{name}/{part}", f"{tmp_path}/feed/{name}.parquet")
+        return df
+
+    root = new_work_dir(spark, "test-feed-ingest")
+    store = Store(spark, f"{root}/store")
+    early = deliver("early", [2.0, 2.1, 1.9, 4.0], 100)
+    cols = ["timestamp", "turbine_id", "power_output"]
+    got = S.stream_feed_ingest(spark, f"{tmp_path}/feed", store, root)
+    assert _rows(got, cols) == _rows(C.clean_readings(early, "daily"), cols)
+    assert got.where("power_output = 4.0").count() == 1
+
+    stored_before = early.where("seq = 100").selectExpr(
+        "timestamp + interval 20 hours AS timestamp", "turbine_id", "wind_speed", "wind_direction",
+        "power_output + 50 AS power_output")
+    store.insert("turbine_readings", stored_before)
+    late = deliver("late", [2.0, 2.1, 1.9] * 5, 200, first_hour=4)
+    got = S.stream_feed_ingest(spark, f"{tmp_path}/feed", store, root)
+    want = C.clean_readings(early.unionByName(late), "daily")
+    assert want.where("power_output = 4.0").count() == 0
+    assert _rows(got, cols) == sorted(_rows(want, cols) + _rows(stored_before, cols))
+
+
+def test_upsert_can_withdraw_the_last_row_of_a_date(spark):
+    from gustline.plans.store import Store
+
+    store = Store(spark, new_work_dir(spark, "test-withdraw"))
+    row = spark.sql("SELECT timestamp_ntz'2024-04-01 00:00:00' AS timestamp, 1L AS turbine_id, 5D AS wind_speed, "
+                    "90D AS wind_direction, 2D AS power_output, date'2024-04-01' AS date")
+    store.insert("turbine_readings", row)
+    assert store.upsert_readings(row.limit(0), row.select("timestamp", "turbine_id", "date")).count() == 0
+    assert store.upsert_readings(row).count() == 1
