@@ -102,3 +102,40 @@ def test_verdicts_are_kept_beside_the_stores(spark, landing):
     kept = spark.read.parquet(store.path("file_verdicts"))
     assert kept.count() == len(paths)
     assert kept.where("accepted").count() == len(paths)
+
+
+@pytest.fixture(scope="module")
+def history(spark):
+    """A made-up history file: two days of one turbine with a repeat, an outlier and a gap at midnight."""
+    path = "landing/gw/data_group_1.csv"
+    rows = [[f"2024-04-0{1 + i // 12} {i % 12 * 2:02d}:00:00", "1", str(float(i)), "90.0", str(100.0 + i % 3)]
+            for i in range(24)]
+    rows[5][4] = "9000.0"  # beyond three deviations of the whole file
+    rows[12][2] = ""  # takes the last wind speed of the day before
+    rows.append([*rows[3][:4], "55.0"])  # the first row of a key counts
+    content = [HEADER, *map(",".join, rows)]
+    listing = spark.createDataFrame([(path, sum(len(x) + 1 for x in content), dt.datetime(2024, 5, 1))],
+                                    "file_path string, size_bytes long, modified_at timestamp_ntz")
+    lines = spark.createDataFrame([(path, i + 1, x) for i, x in enumerate(content)],
+                                  "file_path string, line_no long, line string")
+    groups = spark.createDataFrame([(1, "data_group_1", "A", 1, 1)],
+                                   "group_id long, group_name string, site string, min_id long, max_id long")
+    want = [(dt.datetime(2024, 4, 1 + i // 12, i % 12 * 2), 11.0 if i == 12 else float(i), 100.0 + i % 3)
+            for i in range(24) if i != 5]
+    return path, (listing, lines, groups), want
+
+
+@pytest.mark.parametrize("load", ["bulk_load", "run_batch"])
+def test_undated_loads_store_cleaned_history_without_scores(spark, history, load):
+    path, tables, want = history
+    store = Store(spark, new_work_dir(spark, f"test-{load}"))
+    if load == "bulk_load":
+        P.bulk_load(store, *tables)
+    else:
+        P.run_batch(store, *tables, path)
+    stored = store.read("turbine_readings").collect()
+    assert sorted((r["timestamp"], r["wind_speed"], r["power_output"]) for r in stored) == want
+    summary = {r["date"].day: (r["min_power_output"], r["max_power_output"])
+               for r in store.read("daily_summary").collect()}
+    assert summary == {1: (100.0, 102.0), 2: (100.0, 102.0)}
+    assert store.read("daily_anomalies").count() == 0
