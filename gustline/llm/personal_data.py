@@ -3,7 +3,8 @@
 One automaton scan stops at every at-sign, plus sign, digit, URL scheme mark and
 account cue. At each stop a parser for the kind of data reads outwards from the
 anchor to its exact bounds and validates what it found. Matches of a kind are
-leftmost and do not overlap; a match that fails its validation is dropped whole.
+leftmost and do not overlap. A card or phone match that fails its validation may be
+a valid number beside others: those found inside it have kinds of their own.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 #: Kinds in the order in which spans are listed.
-KINDS = ("email", "ip", "card", "phone", "url", "account")
+KINDS = ("email", "ip", "card", "phone", "url", "account", "inner_card", "inner_phone")
 ACCOUNT_CUES = ("account", "acct", "iban", "konto", "compte", "cuenta")
 SPANS = ArrayType(StructType([StructField("kind", StringType()), StructField("start", IntegerType()),
                               StructField("end", IntegerType())]))
@@ -41,6 +42,41 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _inner_cards(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Bounds of every valid card number made of whole digit groups; they may overlap.
+
+    Groups have three digits or more, as on cards, so that lists of dates and small numbers stay.
+    """
+    groups: list[tuple[int, int]] = []
+    for m in _DIGITS.finditer(text, start, end):
+        if m.end() - m.start() < 3:
+            groups = []
+            continue
+        groups = [*groups[-5:], m.span()]  # more would be too long
+        digits = ""
+        for first, last in reversed(groups):
+            digits = text[first:last] + digits
+            if len(digits) > 19:
+                break
+            if len(digits) >= 13 and _luhn(digits):
+                yield first, m.end()
+
+
+def _inner_phone(text: str, start: int, end: int) -> int:
+    """End of the longest valid phone number from ``start``, 0 if there is none.
+
+    It ends with a whole digit group, before a blank if it can, so that it takes no part of an address.
+    """
+    count, best = 0, (False, 0)
+    for m in _DIGITS.finditer(text, start, end):
+        count += m.end() - m.start()
+        if count > 15:
+            break
+        if count >= 9:
+            best = max(best, (text[m.end():m.end() + 1] in ("", " "), m.end()))
+    return best[1]
+
+
 def _back(text: str, at: int, low: int, chars: frozenset) -> int:
     """Start of the run of ``chars`` that ends before ``at``, not before ``low``."""
     while at > low and text[at - 1] in chars:
@@ -79,7 +115,10 @@ def find(text: str) -> list[tuple[str, int, int]]:
                 take("email", start, domain.end())
         elif anchor == "+":
             if at >= free["phone"] and (m := _PHONE.match(text, at)):
-                take("phone", at, m.end(), 9 <= sum(c.isdigit() for c in m[0]) <= 15)
+                valid = 9 <= sum(c.isdigit() for c in m[0]) <= 15
+                take("phone", at, m.end(), valid)
+                if not valid and (end := _inner_phone(text, at, m.end())):
+                    take("inner_phone", at, end)
         elif anchor == "://":
             start = _back(text, at, free["url"], _SCHEME_CHARS)
             if start < at and text[start].isalpha() and (rest := _URL_REST.match(text, at + 3)):
@@ -93,7 +132,11 @@ def find(text: str) -> list[tuple[str, int, int]]:
                 take("ip", at, m.end(), all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.groups()))
             if at >= free["card"] and (m := _CARD.match(text, at)):
                 digits = m[0].replace(" ", "").replace("-", "")
-                take("card", at, m.end(), 13 <= len(digits) <= 19 and _luhn(digits))
+                valid = 13 <= len(digits) <= 19 and _luhn(digits)
+                take("card", at, m.end(), valid)
+                if not valid and len(digits) > 13:
+                    for start, end in _inner_cards(text, at, m.end()):
+                        take("inner_card", start, end)
     return [span for kind in KINDS for span in spans[kind]]
 
 

@@ -76,6 +76,19 @@ def test_account_and_address_spans_and_redaction():
     assert personal_data.redact_text(text, personal_data.find(text)) == "Account no: <account>, see <url>. Mail <email>!"
 
 
+@pytest.mark.parametrize("text, left", [  # made-up numbers
+    ("pay 2353820953013749 4550997810720808 now", "pay 2353820953013749 <inner_card> now"),
+    ("4111111111111111 4550997810720808", "<inner_card> <inner_card>"),
+    ("12 4111 1111 1111 1111 7", "12 <inner_card> 7"),
+    ("4111-1111-1111-1111 12/29", "<inner_card> 12/29"),
+    ("call +1 (826) 555-4081 190.137.223.204", "call <inner_phone> <ip>"),
+    ("+1 (826) 555-4081 20240105", "<inner_phone> 20240105"),
+    ("2024-01-02 2024-01-03 2024-01-04 2024-01-05", "2024-01-02 2024-01-03 2024-01-04 2024-01-05"),
+])
+def test_numbers_beside_others_are_redacted(text, left):
+    assert personal_data.redact_text(text, personal_data.find(text)) == left
+
+
 def test_fingerprints_merge_and_estimate():
     a, b = prose(7, 900), prose(8, 900)
     whole, left, right = fingerprints.sketches([a + " . " + b, a, b])
