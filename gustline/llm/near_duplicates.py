@@ -13,8 +13,8 @@ resemble it more than each other. Instead of all pairs, a bucket compares its
 members with its hub: the member that shares most buckets with others, which is
 the original where there is one. Members that differ from their hub are then
 held against all members of their buckets in register space, in blocks of
-bounded size. The best match of each is verified, then more of them for as long
-as that finds new links.
+bounded size. The best match in each other class is verified, then more of them,
+until a member has no likely match in another class that was not verified.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
 #: Members of one hub, and of one bucket, that a task holds against each other at a time.
 BLOCK = 2000
-#: How many times more matches of an open member are verified after each turn that found links.
+#: How many times more matches of an open member in each other class are verified after each turn.
 WIDER = 8
 #: Share of equal registers from which a pair is verified: four standard errors below the limit.
 LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
@@ -133,15 +133,15 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def _likely_matches(most: int):
-    """The ``most`` members of other classes in an open row's block that agree best, if they agree in enough registers."""
+    """The ``most`` untested members of each other class in an open row's block that agree best, in enough registers."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group, members = None, []
         for batch in batches:
             found = []
             regs = np.frombuffer(b"".join(batch["registers"]), np.uint8).reshape(-1, REGISTERS)
-            for key, part, seeks, node, label, own in zip(batch["key"], batch["part"], batch["seeks"], batch["node"],
-                                                          batch["label"], regs):
+            for key, part, seeks, node, label, failed, own in zip(
+                    batch["key"], batch["part"], batch["seeks"], batch["node"], batch["label"], batch["failed"], regs):
                 if group != (key, part):
                     group, members, table = (key, part), [], None
                 if not seeks:
@@ -152,10 +152,15 @@ def _likely_matches(most: int):
                     continue
                 if table is None:
                     table = np.stack([m[2] for m in members])
-                    labels = np.array([m[1] for m in members], object)
-                equal = np.where(labels == label, 0, (table == own).sum(axis=1))
-                best = np.argsort(-equal, kind="stable")[:most]
-                found += [(members[i][0], node) for i in best if equal[i] >= LIKELY * REGISTERS]
+                    place = {m[0]: i for i, m in enumerate(members)}
+                    number: dict[bytes, int] = {}
+                    classes = np.array([number.setdefault(m[1], len(number)) for m in members])
+                equal = np.where(classes == number.get(label, -1), 0, (table == own).sum(axis=1))
+                equal[[place[n] for n in (() if failed is None else failed) if n in place]] = 0
+                likely = np.flatnonzero(equal >= LIKELY * REGISTERS)
+                likely = likely[np.lexsort((-equal[likely], classes[likely]))]
+                rank = np.arange(len(likely)) - np.searchsorted(classes[likely], classes[likely])
+                found += [(members[i][0], node) for i in likely[rank < most]]
             yield pd.DataFrame(found, columns=["hub", "node"])
 
     return search
@@ -190,34 +195,47 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, text: str =
     labels = connected_components(links, stage)
 
     # Members in another class than their hub: hold them against their whole buckets, and verify
-    # ever more of their best matches until that links nothing new.
-    most = 1
+    # ever more of their best matches until none is left. Classes only merge, so a member without
+    # an untested match never gets one again.
+    def unlinked(tested: DataFrame, found: DataFrame) -> DataFrame:
+        return stage.write(tested.join(found.select(F.col("a").alias("hub"), F.col("b").alias("node")),
+                                       ["hub", "node"], "left_anti"))
+
+    failed, seekers, most = unlinked(pairs, links), None, 1
     while True:
         classed = (members.join(labels, "node", "left")
                    .select("key", "size", "node", F.coalesce("label", "node").alias("label")))
         hub_class = hubs.join(labels, F.col("hub") == F.col("node"), "left").select(
             "key", F.coalesce("label", "hub").alias("hub_label"))
-        open_rows = stage.write(classed.where("size > 2").join(hub_class, "key").where("label != hub_label")
-                                .drop("hub_label"))
+        open_rows = classed.where("size > 2").join(hub_class, "key").where("label != hub_label").drop("hub_label")
+        if seekers is not None:
+            open_rows = open_rows.join(seekers, "node", "left_semi")
+        open_rows = stage.write(open_rows)
         if open_rows.isEmpty():
             break
         parts = F.ceil(F.col("size") / BLOCK).cast("int")
         held = (classed.join(open_rows.select("key").distinct(), "key", "left_semi")
-                .withColumn("part", F.pmod(F.hash("node"), parts)).withColumn("seeks", F.lit(False)))
+                .withColumn("part", F.pmod(F.hash("node"), parts)).withColumn("seeks", F.lit(False))
+                .withColumn("failed", F.lit(None).cast("array<binary>")))
+        partners = (failed.unionByName(failed.select(F.col("node").alias("hub"), F.col("hub").alias("node")))
+                    .join(open_rows.select("node").distinct(), "node", "left_semi")
+                    .groupBy("node").agg(F.collect_set("hub").alias("failed")))
         seeking = (open_rows.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-                   .withColumn("seeks", F.lit(True)))
+                   .withColumn("seeks", F.lit(True)).join(partners, "node", "left"))
         more = (held.unionByName(seeking).join(signed.select("node", "registers"), "node")
-                .select("key", "part", "seeks", "node", "label", "registers").repartition("key", "part")
+                .select("key", "part", "seeks", "node", "label", "failed", "registers").repartition("key", "part")
                 .sortWithinPartitions("key", "part", "seeks")
                 .mapInPandas(_likely_matches(most), "hub binary, node binary"))
-        tested = pairs.unionByName(pairs.select(F.col("node").alias("hub"), F.col("hub").alias("node")))
-        more = stage.write(more.distinct().join(tested, ["hub", "node"], "left_anti"))
-        pairs = pairs.unionByName(more)
-        found = stage.write(_verify(more, texts, similarity))
-        if found.isEmpty():
+        more = stage.write(more.groupBy(F.least("hub", "node").alias("low"), F.greatest("hub", "node").alias("high"))
+                           .agg(F.min(F.struct("hub", "node")).alias("pair")).select("pair.*"))
+        if more.isEmpty():
             break
-        links = links.unionByName(found)
-        labels = connected_components(links, stage)
+        found = stage.write(_verify(more, texts, similarity))
+        failed = failed.unionByName(unlinked(more, found))
+        seekers = more.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            labels = connected_components(links, stage)
         most *= WIDER
     degree = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
               .agg(F.count("*").alias("links")))

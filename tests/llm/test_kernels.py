@@ -6,6 +6,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
@@ -41,6 +43,20 @@ def test_registers_agree_as_often_as_shingles_do():
     assert abs((a == b).mean() - len(x & y) / len(x | y)) < 0.15
 
 
+def test_untested_partners_take_the_places_of_failed_ones():
+    own = np.arange(near_duplicates.REGISTERS, dtype=np.uint8)
+    rows = []
+    for node, label, differing in [(b"hub", b"A", 10), (b"near", b"A", 20), (b"next", b"A", 30), (b"other", b"B", 40),
+                                   (b"far", b"C", 100)]:
+        regs = own.copy()
+        regs[:differing] += 1
+        rows.append((1, 0, False, node, label, None, regs.tobytes()))
+    rows.append((1, 0, True, b"seeker", b"seeker", [b"hub"], own.tobytes()))
+    batch = pd.DataFrame(rows, columns=["key", "part", "seeks", "node", "label", "failed", "registers"])
+    for most, want in [(1, [b"near", b"other"]), (8, [b"near", b"next", b"other"])]:
+        assert next(near_duplicates._likely_matches(most)(iter([batch])))["hub"].tolist() == want
+
+
 def test_byte_pairs_encode_like_the_library(monkeypatch):
     coder = byte_pairs.BytePairs.load(ranks_path())
     library = tiktoken.Encoding("all", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
