@@ -32,9 +32,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     bound_batches(spark)
-    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    leaks = Staging(spark, "leaks").write(leaks.select("doc_id").distinct())
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
+    return decontamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,8 +20,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from gustline.llm.words import mix, slices, words
 
@@ -191,6 +193,35 @@ def _leaks(texts, index: Index, edits: float):
             yield low + text, item, distance
 
 
+def _indexes(spark: SparkSession, items: DataFrame) -> Iterator[Broadcast]:
+    """The index of each pass, sent to every executor."""
+    wanted = items.where(F.col("text").isNotNull()).select("item_id", "text")
+    passes = max(1, -(-wanted.count() // ITEMS_PER_PASS))
+    for turn in range(passes):
+        part = wanted.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == turn).distinct().collect()
+        yield spark.sparkContext.broadcast(build_index([r["item_id"] for r in part], [r["text"] for r in part]))
+
+
+def _leaking(index: Broadcast, edits: float):
+    """Whether each text contains an item of the index."""
+
+    @F.pandas_udf(BooleanType())
+    def leaking(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            found = np.zeros(len(texts), bool)
+            found[[t for t, _, _ in _leaks([t or "" for t in texts], index.value, edits)]] = True
+            yield pd.Series(found)
+
+    return leaking
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, edits: float = EDITS, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose own text contains no benchmark item; null texts stay. Needs no key."""
+    for index in _indexes(docs.sparkSession, items):
+        docs = docs.where(~_leaking(index, edits)(F.col(text)))
+    return docs
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, edits: float = EDITS, text: str = "text",
                key: str = "doc_id") -> DataFrame:
     """Documents that contain a benchmark item: ``doc_id, item_id, distance, similarity``.
@@ -201,13 +232,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, edits: float = EDITS, text: st
     without words are contained in nothing. One row per row of ``docs`` and item, so
     repeated documents are reported as often as they occur.
     """
-    spark = docs.sparkSession
-    wanted = items.where(F.col("text").isNotNull()).select("item_id", "text")
-    passes = max(1, -(-wanted.count() // ITEMS_PER_PASS))
     results = []
-    for turn in range(passes):
-        part = wanted.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == turn).distinct().collect()
-        index = spark.sparkContext.broadcast(build_index([r["item_id"] for r in part], [r["text"] for r in part]))
+    for index in _indexes(docs.sparkSession, items):
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for batch in batches:

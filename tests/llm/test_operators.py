@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gustline.llm import archive_audit, language, licenses, near_duplicates, quality, secrets
+from gustline.llm import archive_audit, decontamination, language, licenses, near_duplicates, quality, secrets
 from tests.llm.test_kernels import prose
 
 SCHEMA = "doc_id bigint, text string, lang string, node string, label string"
@@ -55,3 +55,11 @@ def test_archive_audit_finds_each_damage(spark):
     got = {(r["record_id"], r["damage"]) for r in archive_audit.compare_replicas(records, replica).collect()}
     assert got == {(7, "missing"), (9, "altered")}
     assert archive_audit.compare_replicas(records, records).count() == 0
+
+
+def test_only_leaking_rows_go_when_ids_are_null_or_repeated(spark):
+    item = prose(50, 30)
+    texts = [(None, f"{prose(51, 40)} {item}"), (None, prose(52, 40)), (1, item), (1, prose(53, 40)), (2, None)]
+    items = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    left = decontamination.without_leaks(docs(spark, texts), items).collect()
+    assert {(r["doc_id"], r["text"]) for r in left} == {texts[1], texts[3], texts[4]}
