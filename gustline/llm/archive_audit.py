@@ -33,6 +33,11 @@ def warc_records(pages: DataFrame, page: str = "page_id", url: str = "url", body
                     F.lit("\r\nContent-Length: "), F.octet_length(text).cast("string"), F.lit("\r\n\r\n"))
     records = pages.select(F.format_string("pages-%08d.warc", F.floor(number / RECORDS_PER_FILE)).alias("archive"),
                            number.alias("record_id"), F.concat(head, text, F.lit("\r\n\r\n")).alias("content"))
+    return laid_out(records)
+
+
+def laid_out(records: DataFrame) -> DataFrame:
+    """``archive, record_id, content`` with the ``start`` that each record has when files hold them without gaps."""
     before = Window.partitionBy("archive").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
     sized = records.withColumn("digest", F.md5("content")).withColumn("size", F.octet_length("content"))
     start = F.coalesce(F.sum("size").over(before), F.lit(0))
@@ -69,9 +74,11 @@ def compare_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     """The records in which two replicas of a set of archives differ.
 
     Both have the columns ``archive, start, record_id, content``. Returns
-    ``archive, start, record_id, damage``: ``altered`` where the offset holds
+    ``archive, start, record_id, damage``: ``altered`` where the replica holds
     another content under the same id, ``missing`` and ``surplus`` where only the
-    original or the replica has the record. A null content or offset equals only another null.
+    original or the replica has the record. Records that merely moved within their
+    archive are intact. ``start`` is the offset in the original, for surplus records
+    in the replica. A null content equals only another null.
     """
     stage = Staging(original.sparkSession, "archive-audit")
     sides = [stage.write(record_hashes(r.withColumn("start", F.coalesce("start", F.lit(-1)))
@@ -98,8 +105,18 @@ def compare_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     nodes = stage.write(nodes)
     suspect = [s.withColumn("node", F.floor(F.col("start") / RANGE_BYTES))
                .join(nodes, ["archive", "node"], "left_semi").withColumn("side", F.lit(i)) for i, s in enumerate(sides)]
-    seen = suspect[0].unionByName(suspect[1]).groupBy("archive", "start", "record_id")
-    both = seen.agg(*[F.array_sort(F.collect_list(F.when(F.col("side") == i, F.struct("digest", "copies")))).alias(n)
-                      for i, n in enumerate(("was", "is"))]).where(~F.col("was").eqNullSafe(F.col("is")))
-    damage = F.when(F.size("is") == 0, "missing").when(F.size("was") == 0, "surplus").otherwise("altered")
-    return both.select("archive", "start", "record_id", damage.alias("damage"))
+    # a moved record changes the ranges that it left and reached, so both of its sides are here
+    records = suspect[0].unionByName(suspect[1]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+
+    def paired(rows: DataFrame, *by: str) -> DataFrame:
+        """Rows of both sides that agree in ``by``, matched in the order of their offsets."""
+        order = Window.partitionBy("side", *by).orderBy("start", "digest", "copy")
+        return (rows.withColumn("turn", F.row_number().over(order)).groupBy(*by, "turn")
+                .agg(F.collect_list(F.struct("side", "start", "digest", "copy")).alias("sides")))
+
+    changed = (paired(records, "archive", "record_id", "digest").where(F.size("sides") == 1)
+               .select("archive", "record_id", F.explode("sides").alias("one")).select("archive", "record_id", "one.*"))
+    first = F.array_min("sides")
+    damage = F.when(F.size("sides") == 2, "altered").when(first["side"] == 0, "missing").otherwise("surplus")
+    return paired(changed, "archive", "record_id").select("archive", first["start"].alias("start"), "record_id",
+                                                          damage.alias("damage"))

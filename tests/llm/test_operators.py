@@ -55,6 +55,9 @@ def test_archive_audit_finds_each_damage(spark):
     got = {(r["record_id"], r["damage"]) for r in archive_audit.compare_replicas(records, replica).collect()}
     assert got == {(7, "missing"), (9, "altered")}
     assert archive_audit.compare_replicas(records, records).count() == 0
+    moved = archive_audit.laid_out(replica)
+    got = sorted((r["record_id"], r["damage"]) for r in archive_audit.compare_replicas(records, moved).collect())
+    assert got == [(7, "missing"), (9, "altered")]
 
 
 def test_only_leaking_rows_go_when_ids_are_null_or_repeated(spark):
