@@ -11,16 +11,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import (byte_pairs, decontamination, language, licenses, near_duplicates, personal_data, quality,
-                          secrets)
+from gustline.llm import (byte_pairs, decontamination, language, licenses, main_text, near_duplicates, personal_data,
+                          quality, secrets, token_alignment)
 from gustline.sources.tables import read_table
 
 RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A file in a tokenizer folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def ranks_path(folder: str | None = None) -> str:
     """The merge ranks in a tokenizer folder, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
+    return tokenizer_path(RANKS, folder)
 
 
 def _remainder(parts: int) -> Column:
@@ -101,3 +108,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (quality.score(docs.select("doc_id", "text"), model)
             .select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
                     F.when(F.col("quality") >= 0.3, 1).otherwise(0).alias("predicted")))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer agree on each document, and how usual their pairs of tokens are."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return token_alignment.align_tokens(docs, tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page: ``page_id, url, text, n_chars``."""
+    return main_text.main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))

@@ -11,10 +11,16 @@ exact shingle sets.
 Groups of thousands of different copies are common, and copies of one original
 resemble it more than each other. Instead of all pairs, a bucket compares its
 members with its hub: the member that shares most buckets with others, which is
-the original where there is one. Members that differ from their hub are then
-held against all members of their buckets in register space, in blocks of
-bounded size. The best match in each other class is verified, then more of them,
-until a member has no likely match in another class that was not verified.
+the original where there is one. A member that its hub does not bring into one
+class with it stays open: it is held against all texts that share a hub with it,
+likeliest first by their registers, and verified there until one of another class
+is similar enough. Each open member reports that one link, the classes merge, and
+those that found a link look again. A member that finds none has been compared
+with every likely text, so no link between classes is lost, while the rows that
+travel stay in proportion to the members.
+
+Registers weigh repeated shingles, verification counts each shingle once. Both
+agree on texts without much repetition.
 """
 
 from __future__ import annotations
@@ -33,10 +39,9 @@ from gustline.llm.words import mix, shingle_sets, shingles, slices, words
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 6
 REGISTERS = BANDS * ROWS
-#: Members of one hub, and of one bucket, that a task holds against each other at a time.
+#: Members of one hub, and characters of their texts, that a task holds at a time.
 BLOCK = 2000
-#: How many times more matches of an open member in each other class are verified after each turn.
-WIDER = 8
+BLOCK_CHARS = 1 << 24
 #: Share of equal registers from which a pair is verified: four standard errors below the limit.
 LIKELY = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 
@@ -115,53 +120,65 @@ def _verified(similarity: float):
     return compare
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, similarity: float, stage: Staging) -> DataFrame:
     """Pairs (hub, node) whose exact shingle sets reach the similarity.
 
     A hub's text travels once for every ``BLOCK`` of its members, not once per pair.
     """
     hubs = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    members = (pairs.join(hubs, "hub").join(texts, "node")
-               .select("hub", F.pmod(F.hash("node"), "parts").alias("part"), F.lit(True).alias("is_member"),
-                       "node", "text"))
-    heads = (hubs.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .join(texts.withColumnRenamed("node", "hub"), "hub")
-             .select("hub", "part", F.lit(False).alias("is_member"), F.col("hub").alias("node"), "text"))
-    return (heads.unionByName(members).repartition("hub", "part")
+    members = pairs.join(hubs, "hub").select(
+        "hub", F.pmod(F.hash("node"), "parts").alias("part"), F.lit(True).alias("is_member"), "node")
+    heads = hubs.select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                        F.lit(False).alias("is_member"), F.col("hub").alias("node"))
+    return (stage.write(heads.unionByName(members)).join(texts, "node")
+            .select("hub", "part", "is_member", "node", "text").repartition("hub", "part")
             .sortWithinPartitions("hub", "part", "is_member")
             .mapInPandas(_verified(similarity), "a binary, b binary, similarity double"))
 
 
-def _likely_matches(most: int):
-    """The ``most`` untested members of each other class in an open row's block that agree best, in enough registers."""
+def _jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """Similarity of two sorted sets."""
+    if len(a) < len(b):
+        a, b = b, a
+    if not len(b):
+        return 0.0
+    shared = np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b)
+    return shared / (len(a) + len(b) - shared)
+
+
+def _first_link(similarity: float):
+    """For each row that seeks, its likeliest verified link to another class among the members before it."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, members = None, []
+        group, members, table = None, [], None
         for batch in batches:
             found = []
             regs = np.frombuffer(b"".join(batch["registers"]), np.uint8).reshape(-1, REGISTERS)
-            for key, part, seeks, node, label, failed, own in zip(
-                    batch["key"], batch["part"], batch["seeks"], batch["node"], batch["label"], batch["failed"], regs):
-                if group != (key, part):
-                    group, members, table = (key, part), [], None
+            sets = shingle_sets(batch["text"].tolist())
+            for hub, part, seeks, node, label, own, values in zip(
+                    batch["hub"], batch["part"], batch["seeks"], batch["node"], batch["label"], regs, sets):
+                if group != (hub, part):
+                    group, members = (hub, part), []
                 if not seeks:
-                    members.append((node, label, own))
+                    members.append((node, label, own, values))
                     table = None
                     continue
                 if not members:
                     continue
                 if table is None:
                     table = np.stack([m[2] for m in members])
-                    place = {m[0]: i for i, m in enumerate(members)}
                     number: dict[bytes, int] = {}
                     classes = np.array([number.setdefault(m[1], len(number)) for m in members])
-                equal = np.where(classes == number.get(label, -1), 0, (table == own).sum(axis=1))
-                equal[[place[n] for n in (() if failed is None else failed) if n in place]] = 0
-                likely = np.flatnonzero(equal >= LIKELY * REGISTERS)
-                likely = likely[np.lexsort((-equal[likely], classes[likely]))]
-                rank = np.arange(len(likely)) - np.searchsorted(classes[likely], classes[likely])
-                found += [(members[i][0], node) for i in likely[rank < most]]
-            yield pd.DataFrame(found, columns=["hub", "node"])
+                    sizes = np.array([len(m[3]) for m in members])
+                equal = (table == own).sum(axis=1)
+                near = (np.minimum(sizes, len(values)) >= similarity * np.maximum(sizes, len(values)))
+                likely = np.flatnonzero((equal >= LIKELY * REGISTERS) & near & (classes != number.get(label, -1)))
+                for i in likely[np.argsort(-equal[likely], kind="stable")]:
+                    likeness = _jaccard(members[i][3], values)
+                    if likeness >= similarity:
+                        found.append((members[i][0], node, likeness, hub))
+                        break
+            yield pd.DataFrame(found, columns=["a", "b", "similarity", "hub"])
 
     return search
 
@@ -191,52 +208,47 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, text: str =
     pairs = stage.write(pairs)
     texts = stage.write(rows.join(members.select("node").distinct(), "node", "left_semi")
                         .groupBy("node").agg(F.first("text").alias("text")))
-    links = stage.write(_verify(pairs, texts, similarity))
-    labels = connected_components(links, stage)
-
-    # Members in another class than their hub: hold them against their whole buckets, and verify
-    # ever more of their best matches until none is left. Classes only merge, so a member without
-    # an untested match never gets one again.
-    def unlinked(tested: DataFrame, found: DataFrame) -> DataFrame:
-        return stage.write(tested.join(found.select(F.col("a").alias("hub"), F.col("b").alias("node")),
-                                       ["hub", "node"], "left_anti"))
-
-    failed, seekers, most = unlinked(pairs, links), None, 1
+    links = stage.write(_verify(pairs, texts, similarity, stage))
+
+    def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+        """Labels after the classes at both ends of each link have become one."""
+        tops = connected_components(links, stage).select(F.col("node").alias("label"), F.col("label").alias("top"))
+        return stage.write(labels.join(tops, "label", "left").select("node", F.coalesce("top", "label").alias("label")))
+
+    groups = stage.write(pairs.unionByName(pairs.select("hub", F.col("hub").alias("node")).distinct()))
+    labels = merged(texts.select("node", F.col("node").alias("label")), links)
+    known = texts.select("node", F.length("text").alias("chars")).join(signed.select("node", "registers"), "node")
+    known = stage.write(known)
+    seekers = None
     while True:
-        classed = (members.join(labels, "node", "left")
-                   .select("key", "size", "node", F.coalesce("label", "node").alias("label")))
-        hub_class = hubs.join(labels, F.col("hub") == F.col("node"), "left").select(
-            "key", F.coalesce("label", "hub").alias("hub_label"))
-        open_rows = classed.where("size > 2").join(hub_class, "key").where("label != hub_label").drop("hub_label")
+        classed = groups.join(labels, "node")
+        hub_class = labels.select(F.col("node").alias("hub"), F.col("label").alias("hub_label"))
+        open_rows = classed.join(hub_class, "hub").where("label != hub_label").drop("hub_label")
         if seekers is not None:
-            open_rows = open_rows.join(seekers, "node", "left_semi")
+            open_rows = open_rows.join(seekers, ["hub", "node"], "left_semi")
         open_rows = stage.write(open_rows)
         if open_rows.isEmpty():
             break
-        parts = F.ceil(F.col("size") / BLOCK).cast("int")
-        held = (classed.join(open_rows.select("key").distinct(), "key", "left_semi")
-                .withColumn("part", F.pmod(F.hash("node"), parts)).withColumn("seeks", F.lit(False))
-                .withColumn("failed", F.lit(None).cast("array<binary>")))
-        partners = (failed.unionByName(failed.select(F.col("node").alias("hub"), F.col("hub").alias("node")))
-                    .join(open_rows.select("node").distinct(), "node", "left_semi")
-                    .groupBy("node").agg(F.collect_set("hub").alias("failed")))
-        seeking = (open_rows.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-                   .withColumn("seeks", F.lit(True)).join(partners, "node", "left"))
-        more = (held.unionByName(seeking).join(signed.select("node", "registers"), "node")
-                .select("key", "part", "seeks", "node", "label", "failed", "registers").repartition("key", "part")
-                .sortWithinPartitions("key", "part", "seeks")
-                .mapInPandas(_likely_matches(most), "hub binary, node binary"))
-        more = stage.write(more.groupBy(F.least("hub", "node").alias("low"), F.greatest("hub", "node").alias("high"))
-                           .agg(F.min(F.struct("hub", "node")).alias("pair")).select("pair.*"))
-        if more.isEmpty():
+        held = classed.join(open_rows.select("hub").distinct(), "hub", "left_semi").join(known, "node")
+        parts = held.groupBy("hub").agg(F.ceil(F.greatest(
+            F.count("*") / BLOCK, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("parts")).where("parts > 0")
+        held = held.join(parts, "hub").select(
+            "hub", F.pmod(F.hash("node"), "parts").alias("part"), F.lit(False).alias("seeks"), "node", "label", "registers")
+        seeking = (open_rows.join(parts, "hub").join(known, "node").select(
+            "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("seeks"),
+            "node", "label", "registers"))
+        found = stage.write(stage.write(held.unionByName(seeking)).join(texts, "node")
+                            .select("hub", "part", "seeks", "node", "label", "registers", "text")
+                            .repartition("hub", "part").sortWithinPartitions("hub", "part", "seeks")
+                            .mapInPandas(_first_link(similarity), "a binary, b binary, similarity double, hub binary"))
+        if found.isEmpty():
             break
-        found = stage.write(_verify(more, texts, similarity))
-        failed = failed.unionByName(unlinked(more, found))
-        seekers = more.select(F.explode(F.array("hub", "node")).alias("node")).distinct()
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            labels = connected_components(links, stage)
-        most *= WIDER
+        links = links.unionByName(found.drop("hub"))
+        ends = [labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}")) for end in "ab"]
+        labels = merged(labels, found.join(ends[0], "a").join(ends[1], "b").select(
+            F.col("label_a").alias("a"), F.col("label_b").alias("b")).distinct())
+        seekers = found.select("hub", F.col("b").alias("node")).distinct()
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     degree = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
               .agg(F.count("*").alias("links")))
     return (signed.select("node").join(labels, "node", "left").join(degree, "node", "left")
