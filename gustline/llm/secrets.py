@@ -16,6 +16,7 @@ ASSIGN = (r"(?:(?i:password|passwd|secret|token|api_?key)[\x22']?\x20*[:=]\x20*[
 ACCESS = (r"AKIA[A-Z0-9]+", 18)
 HEX = (r"[0-9a-f]{16,}", 16)
 CANDIDATE = (r"[A-Za-z0-9+/_=-]{20,}", 20)
+KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Kinds in listed order.
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
@@ -47,27 +48,38 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def peak_entropy(string: Column) -> Column:
-    """Highest entropy, in bits, of any full window of the string (0 if it is shorter)."""
-    chars = F.split(string, "")
+    """Highest entropy, in bits, of any full window of a string of key characters (0 if it is shorter).
+
+    Each step changes the counts of one character that enters the window and of one
+    that leaves it, so the work grows in proportion to the string.
+    """
 
     def mass(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
-    def slide(state: Column, i: Column) -> Column:
-        def count(at: Column, low: Column) -> Column:  # of one character from low to i
-            return F.size(F.filter(F.slice(chars, low, i - low + 1), lambda c: c == F.element_at(chars, at)))
-
-        low = F.greatest(i - WINDOW, F.lit(1))
-        enters = count(i, low)
-        leaves = F.when(i > WINDOW, count(low, low)).otherwise(0)
-        held = (state["mass"] + mass(enters) - mass(enters - 1)
-                + F.when(i > WINDOW, mass(leaves - 1) - mass(leaves)).otherwise(0.0))
-        return F.struct(held.alias("mass"), F.when(i >= WINDOW, F.least(state["least"], held))
-                        .otherwise(state["least"]).alias("least"))
-
-    start = F.struct(F.lit(0.0).alias("mass"), F.lit(float(WINDOW * 5)).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, slide,
-                       lambda s: F.greatest(F.lit(0.0), F.log2(F.lit(float(WINDOW))) - s["least"] / WINDOW))
+    def slide(state: Column, step: Column) -> Column:
+        enters, leaves, counts = step["enters"], step["leaves"], state["counts"]
+        held, left = F.get(counts, enters), F.get(counts, leaves)
+        change = F.when(enters == leaves, 0.0).otherwise(
+            mass(held + 1) - mass(held) + F.when(leaves > 0, mass(left - 1) - mass(left)).otherwise(0.0))
+        now = state["mass"] + change
+        return F.struct(
+            F.when(enters == leaves, counts).otherwise(F.transform(counts, lambda n, k: (
+                n + (k == enters).cast("int") - ((k == leaves) & (k > 0)).cast("int")))).alias("counts"),
+            now.alias("mass"),
+            F.when(step["full"], F.least(state["least"], now)).otherwise(state["least"]).alias("least"))
+
+    def peak(codes: Column) -> Column:
+        steps = F.transform(codes, lambda c, i: F.struct(
+            c.alias("enters"), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(0).alias("leaves"),
+            (i >= WINDOW - 1).alias("full")))
+        start = F.struct(F.array_repeat(F.lit(0), len(KEY_CHARACTERS) + 1).alias("counts"), F.lit(0.0).alias("mass"),
+                         F.lit(float(WINDOW * 5)).alias("least"))
+        return F.aggregate(steps, start, slide, lambda s: F.greatest(
+            F.lit(0.0), F.log2(F.lit(float(WINDOW))) - s["least"] / WINDOW))
+
+    codes = F.transform(F.split(string, ""), lambda c: F.instr(F.lit(KEY_CHARACTERS), c))
+    return F.get(F.transform(F.array(codes), peak), F.lit(0))  # a lambda's argument is evaluated once
 
 
 def find_secrets(docs: DataFrame, text: str = "text", to: str = "secrets") -> DataFrame:
