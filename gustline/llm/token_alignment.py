@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 from gustline.llm.staging import Staging
 
 #: Characters of the documents that are aligned together, and of the distinct words encoded in one call.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 23
 CALL_CHARS = 1 << 12
 _SPACE_BETWEEN = re.compile(r" (?<=\S )(?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
