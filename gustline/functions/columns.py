@@ -47,13 +47,24 @@ def limit_violation(limits: dict, columns=None) -> Column:
 
 
 def exact_sum(c: str | Column) -> Column:
-    """Order-independent sum of a double column, returned as a double."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    """Order-independent sum of a double column, returned as a double.
+
+    A group with a value or a total too large for ``EXACT_SUM_TYPE``, or an
+    infinite one, gets the plain double sum instead of stopping the job.
+    """
+    v = _col(c)
+    fixed = v.try_cast(EXACT_SUM_TYPE)
+    return combined_sum(F.when(F.count(fixed) == F.count(v), F.try_sum(fixed)), F.sum(v))
+
+
+def combined_sum(fixed: Column, plain: Column) -> Column:
+    """The decimal total where there is one, else the plain sum, as a double."""
+    return F.coalesce(fixed.cast("double"), plain)
 
 
 def exact_mean(c: str | Column) -> Column:
     """Mean from the order-independent sum; null when there are no values."""
-    return (F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double") / F.count(_col(c))).cast("double")
+    return (exact_sum(c) / F.nullif(F.count(_col(c)), F.lit(0))).cast("double")
 
 
 def all_equal(n: Column, lo: Column, hi: Column) -> Column:
@@ -62,9 +73,13 @@ def all_equal(n: Column, lo: Column, hi: Column) -> Column:
 
 
 def sigma_band_flag(value: Column, mean: Column, std: Column, sigma: float) -> Column:
-    """True when value lies strictly outside mean +/- sigma * std; false when undefined."""
+    """True when value lies strictly outside mean +/- sigma * std; false when undefined.
+
+    Infinite history has no deviation (NaN), which defines no band.
+    """
+    width = nan_as_null(F.lit(sigma) * std)
     return F.coalesce(
-        (value > mean + F.lit(sigma) * std) | (value < mean - F.lit(sigma) * std),
+        (value > mean + width) | (value < mean - width),
         F.lit(False),
     )
 

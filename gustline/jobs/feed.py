@@ -705,3 +705,25 @@ def isolation_forest_anomalies(spark: SparkSession, tables_dir: str, trees: int
     return DT.isolation_forest(features, trees, sample_size, threshold=threshold).select(
         "date", TURBINE_ID, *DT.DAY_FEATURES, "anomaly_score", "is_anomaly")
 
+
+def rejected_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading that the daily cleaning chain discards, as delivered, with the rule that discards it."""
+    return Q.rejected_readings(_feed(spark, tables_dir))
+
+
+REJECTED_READINGS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (seq) seq, timestamp, turbine_id, wind_speed, wind_direction, power_output FROM readings),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY timestamp, turbine_id ORDER BY seq) AS n FROM d),
+judged AS (
+  SELECT d.*, CASE
+      WHEN d.timestamp IS NULL OR d.turbine_id IS NULL THEN 'missing_key'
+      WHEN d.n > 1 THEN 'repeated_key'
+      WHEN f.wind_speed IS NULL OR f.wind_direction IS NULL OR f.power_output IS NULL THEN 'missing_sensor'
+      WHEN NOT (f.wind_speed BETWEEN 0 AND 100 AND f.wind_direction BETWEEN 0 AND 360 AND f.power_output >= 0)
+        THEN 'out_of_limits'
+      WHEN c.timestamp IS NULL THEN 'outlier' END AS reason
+  FROM ranked d LEFT JOIN ({_FILLED_DAILY}) f USING (timestamp, turbine_id)
+  LEFT JOIN ({CLEAN_READINGS_DAILY_SQL}) c USING (timestamp, turbine_id))
+SELECT seq, timestamp, turbine_id, wind_speed, wind_direction, power_output, reason
+FROM judged WHERE reason IS NOT NULL
+"""

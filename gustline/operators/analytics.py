@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gustline.functions.columns import (
     EXACT_SUM_TYPE,
+    combined_sum,
     all_equal,
     day_of,
     day_start,
@@ -198,8 +199,15 @@ def rolling_quantile_anomalies(totals: DataFrame, window_days: int = HISTORY_DAY
 
 
 def exact_total_by(df: DataFrame, keys, value: str = "power_output") -> DataFrame:
-    """Decimal total and count of ``value`` per key, for combining in a later aggregate."""
+    """Decimal and plain total and count of ``value`` per key, for ``total_of_parts`` in a later aggregate."""
+    fixed = F.col(value).try_cast(EXACT_SUM_TYPE)
     return df.groupBy(*keys).agg(
-        F.sum(F.col(value).cast(EXACT_SUM_TYPE)).alias("_dec_total"),
+        F.when(F.count(fixed) == F.count(value), F.try_sum(fixed)).alias("_dec_total"),
+        F.sum(value).alias("_total"),
         F.count(F.col(value)).alias("_n"),
     )
+
+
+def total_of_parts():
+    """Total of the groups that ``exact_total_by`` made; plain if any of them is too large to be exact."""
+    return combined_sum(F.when(F.count("_dec_total") == F.count("_total"), F.try_sum("_dec_total")), F.sum("_total"))

@@ -295,6 +295,12 @@ def _bucket_is_scope(scope_cols, config: CleaningConfig) -> bool:
     return config.bucket_minutes == 1440 and tuple(scope_cols) == SCOPES["daily"]
 
 
+def numbered_deliveries(prepared: DataFrame) -> DataFrame:
+    """Rows in their buckets with ``_rn``, their place among the deliveries of the same timestamp and turbine."""
+    first = Window.partitionBy(TURBINE_ID, BUCKET, TIMESTAMP).orderBy("seq")
+    return bucketed(prepared).withColumn("_rn", F.row_number().over(first))
+
+
 def deduplicated_buckets(readings: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Prepared feed, hashed once by (turbine_id, _bucket) and deduplicated inside buckets.
 
@@ -302,10 +308,7 @@ def deduplicated_buckets(readings: DataFrame, bucket_minutes: int = 60) -> DataF
     by (timestamp, seq): that sort also gives the timestamp order the fill
     windows need, so deduplication adds no sort of its own.
     """
-    prepared = bucketed(prepare_feed(readings, bucket_minutes))
-    first = Window.partitionBy(TURBINE_ID, BUCKET, TIMESTAMP).orderBy("seq")
-    return (prepared.withColumn("_rn", F.row_number().over(first))
-            .where(F.col("_rn") == 1).drop("_rn"))
+    return numbered_deliveries(prepare_feed(readings, bucket_minutes)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def cleaning_stages(readings: DataFrame, scope: str = "daily",
@@ -317,8 +320,12 @@ def cleaning_stages(readings: DataFrame, scope: str = "daily",
     ``is_outlier`` (only meaningful when the first two hold). Order of the
     stages: dedup, fill, drop incomplete, physical limits, sigma outliers.
     """
+    return judged_stages(deduplicated_buckets(readings, config.bucket_minutes), scope, config)
+
+
+def judged_stages(deduped: DataFrame, scope: str = "daily", config: CleaningConfig = CleaningConfig()) -> DataFrame:
+    """``cleaning_stages`` of rows that are deduplicated in their buckets; further columns are kept."""
     scope_cols = scope_columns(scope)
-    deduped = deduplicated_buckets(readings, config.bucket_minutes)
     filled = forward_fill(deduped, scope_cols, SENSORS, config.fill_limit,
                           _bucket_is_scope(scope_cols, config))
     staged = filled.withColumns({

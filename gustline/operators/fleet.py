@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.columns import EXACT_SUM_TYPE, nan_as_null
-from gustline.operators.analytics import exact_total_by
+from gustline.functions.columns import combined_sum, exact_sum, nan_as_null
+from gustline.operators.analytics import exact_total_by, total_of_parts
 from gustline.schema import TIMESTAMP, TURBINE_ID
 
 
@@ -34,7 +34,7 @@ def group_daily_output(clean: DataFrame, groups: DataFrame) -> DataFrame:
     per_turbine = exact_total_by(clean, [TURBINE_ID, "date"])
     return (per_turbine.join(group_members(groups), TURBINE_ID)
             .groupBy("group_id", "date")
-            .agg(F.sum("_dec_total").cast("double").alias("total_power_output"),
+            .agg(total_of_parts().alias("total_power_output"),
                  F.count(F.lit(1)).alias("turbines_reporting"),
                  F.first("group_size").alias("group_size")))
 
@@ -43,17 +43,17 @@ def fleet_daily_output(clean: DataFrame) -> DataFrame:
     """Per date: total output, distinct turbines, readings and mean power."""
     per_turbine = exact_total_by(clean, [TURBINE_ID, "date"])
     return per_turbine.groupBy("date").agg(
-        F.sum("_dec_total").cast("double").alias("total_power_output"),
+        total_of_parts().alias("total_power_output"),
         F.count(F.lit(1)).alias("turbines"),
         F.sum("_n").alias("readings"),
-        (F.sum("_dec_total").cast("double") / F.sum("_n")).alias("mean_power_output"),
+        (total_of_parts() / F.sum("_n")).alias("mean_power_output"),
     )
 
 
 def top_turbines_by_output(clean: DataFrame, groups: DataFrame, k: int = 10) -> DataFrame:
     """Per group, the ``k`` turbines with the highest total output (ties by id)."""
     totals = (exact_total_by(clean, [TURBINE_ID])
-              .select(TURBINE_ID, F.col("_dec_total").cast("double").alias("total_power_output")))
+              .select(TURBINE_ID, combined_sum(F.col("_dec_total"), F.col("_total")).alias("total_power_output")))
     ranked = totals.join(group_members(groups).select("group_id", TURBINE_ID), TURBINE_ID)
     w = Window.partitionBy("group_id").orderBy(F.col("total_power_output").desc(), TURBINE_ID)
     return (ranked.withColumn("rank", F.row_number().over(w))
@@ -147,10 +147,10 @@ def power_curve(clean: DataFrame, bin_width: float = 1.0, accuracy: int = 10000)
     return (clean.withColumn("wind_bin", b)
             .groupBy(TURBINE_ID, "wind_bin")
             .agg(F.count(F.lit(1)).alias("readings"),
-                 F.sum(p.cast(EXACT_SUM_TYPE)).alias("_dec_total"), q.alias("_q"))
+                 exact_sum(p).alias("_total"), q.alias("_q"))
             .select(TURBINE_ID, "wind_bin",
                     (F.col("wind_bin") * F.lit(bin_width)).alias("wind_speed_from"),
                     ((F.col("wind_bin") + 1) * F.lit(bin_width)).alias("wind_speed_to"),
                     "readings",
-                    (F.col("_dec_total").cast("double") / F.col("readings")).alias("mean_power_output"),
+                    (F.col("_total") / F.col("readings")).alias("mean_power_output"),
                     F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90")))

@@ -6,15 +6,19 @@ table; none of them collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.columns import nan_as_null, sensor_above, sensor_below
 from gustline.operators.cleaning import (
+    BUCKET,
     cleaning_stages,
     dedup_readings,
     drop_null_keys,
+    judged_stages,
     nan_to_null,
+    numbered_deliveries,
+    with_day_and_bucket,
 )
 from gustline.schema import SENSOR_LIMITS, SENSORS, TIMESTAMP, TURBINE_ID, CleaningConfig
 
@@ -79,6 +83,34 @@ def cleaning_audit(readings: DataFrame, scope: str = "daily",
                     F.coalesce(F.col("_prev") - F.col("rows"), F.lit(0)).cast("long").alias("removed")))
 
 
+def rejected_readings(readings: DataFrame, scope: str = "daily",
+                      config: CleaningConfig = CleaningConfig()) -> DataFrame:
+    """Every delivery that the cleaning chain discards, as delivered, with the first rule that drops it.
+
+    Rules in order: ``missing_key``, ``repeated_key`` (a smaller seq has the same
+    timestamp and turbine), ``missing_sensor`` (after the fill), ``out_of_limits``
+    and ``outlier``. Exact repeats of a seq count once, so these rows and the
+    cleaned ones add up to the distinct seq of the feed. The delivered values
+    travel with each row through the chain, which runs once.
+    """
+    columns = ["seq", TIMESTAMP, TURBINE_ID, *SENSORS]
+    delivered = readings.select(*columns)
+    has_key = F.col(TIMESTAMP).isNotNull() & F.col(TURBINE_ID).isNotNull()
+    keyless = delivered.where(~has_key).dropDuplicates(["seq"]).withColumn("reason", F.lit("missing_key"))
+    kept = delivered.where(has_key).withColumn("_delivered", F.struct(*SENSORS))
+    copies = Window.partitionBy(TURBINE_ID, BUCKET, TIMESTAMP).orderBy("seq")
+    numbered = (numbered_deliveries(with_day_and_bucket(nan_to_null(kept), config.bucket_minutes))
+                .withColumn("_is_copy", F.lag("seq").over(copies).eqNullSafe(F.col("seq"))))
+    original = [F.col(f"_delivered.{c}").alias(c) for c in SENSORS]
+    repeated = (numbered.where("_rn > 1 AND NOT _is_copy")
+                .select("seq", TIMESTAMP, TURBINE_ID, *original, F.lit("repeated_key").alias("reason")))
+    reason = (F.when(~F.col("complete"), "missing_sensor").when(~F.col("within_limits"), "out_of_limits")
+              .when(F.col("is_outlier"), "outlier"))
+    judged = (judged_stages(numbered.where("_rn = 1").drop("_rn", "_is_copy"), scope, config)
+              .select("seq", TIMESTAMP, TURBINE_ID, *original, reason.alias("reason")).where("reason IS NOT NULL"))
+    return keyless.unionByName(repeated).unionByName(judged)
+
+
 def outlier_counts(readings: DataFrame, scope: str = "daily",
                    config: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Per turbine, rows reaching the outlier stage and how many of them are outliers."""
