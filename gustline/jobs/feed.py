@@ -124,7 +124,7 @@ HISTORY_MEAN_STATS_SQL = _history_stats_sql(
     "hist_mean_power_output", "hist_std_power_output")
 
 
-def _rolling_sql(daily: str) -> str:
+def rolling_sql(daily: str) -> str:
     w = ("(PARTITION BY turbine_id ORDER BY date "
          "RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)")
     return f"""
@@ -142,21 +142,21 @@ FROM (
 """
 
 
-ROLLING_BASELINE_SQL = _rolling_sql(STORE_DAILY_TOTALS_SQL)
+ROLLING_BASELINE_SQL = rolling_sql(STORE_DAILY_TOTALS_SQL)
 
-_FLAG = ("coalesce(total_power_output > hist_mean_daily_output + 2 * hist_std_daily_output "
+FLAG_CONDITION = ("coalesce(total_power_output > hist_mean_daily_output + 2 * hist_std_daily_output "
          "OR total_power_output < hist_mean_daily_output - 2 * hist_std_daily_output, false)")
 
 ROLLING_ANOMALIES_SQL = f"""
 SELECT date, turbine_id, total_power_output, hist_mean_daily_output, hist_std_daily_output,
        true AS is_anomaly
-FROM ({_rolling_sql(DAILY_TOTALS_SQL)}) WHERE {_FLAG}
+FROM ({rolling_sql(DAILY_TOTALS_SQL)}) WHERE {FLAG_CONDITION}
 """
 
 STORE_HISTORY_ANOMALIES_SQL = f"""
 SELECT date, turbine_id, total_power_output, hist_mean_daily_output, hist_std_daily_output,
        true AS is_anomaly
-FROM ({ROLLING_BASELINE_SQL}) WHERE {_FLAG}
+FROM ({ROLLING_BASELINE_SQL}) WHERE {FLAG_CONDITION}
 """
 
 DAILY_SCORES_SQL = f"""
@@ -164,8 +164,8 @@ SELECT date, turbine_id, total_power_output, history_days, hist_mean_daily_outpu
        hist_std_daily_output,
        CASE WHEN hist_std_daily_output <> 0
             THEN (total_power_output - hist_mean_daily_output) / hist_std_daily_output END AS z,
-       {_FLAG} AS is_anomaly
-FROM ({_rolling_sql(DAILY_TOTALS_SQL)})
+       {FLAG_CONDITION} AS is_anomaly
+FROM ({rolling_sql(DAILY_TOTALS_SQL)})
 """
 
 DAILY_ANOMALIES_SQL = f"""
@@ -174,7 +174,7 @@ hist AS ({HISTORY_TOTAL_STATS_SQL})
 SELECT date, turbine_id, total_power_output, hist_mean_daily_output, hist_std_daily_output,
        true AS is_anomaly
 FROM today LEFT JOIN hist USING (turbine_id)
-WHERE {_FLAG}
+WHERE {FLAG_CONDITION}
 """
 
 DAILY_MEAN_ANOMALIES_SQL = f"""

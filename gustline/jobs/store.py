@@ -15,6 +15,7 @@ from gustline.jobs import feed as feed_jobs
 from gustline.operators import analytics as A
 from gustline.operators import cleaning as C
 from gustline.plans import pipelines as P
+from gustline.plans import revisions
 from gustline.plans.store import Store, contract_checks, new_work_dir
 from gustline.sources.tables import read_table
 
@@ -72,6 +73,12 @@ def insert_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.insert("daily_anomalies", flagged)
 
 
+def revise_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed upserted into the readings store, with summaries and anomalies brought in line; the anomalies after."""
+    store = open_seeded_store(spark, tables_dir, "revise-history")
+    return revisions.revise_history(store, C.clean_readings(_feed(spark, tables_dir), "daily"))
+
+
 # --------------------------------------------------------------------------
 # Store checks
 
@@ -175,6 +182,13 @@ def backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.backfill(store, *_landing(spark, tables_dir))
 
 
+def load_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the groups' whole-history exports, whatever their timestamp layout; the summary store after the run."""
+    store = open_seeded_store(spark, tables_dir, "load-exports")
+    files, lines, groups = (read_table(spark, tables_dir, t) for t in ("history_files", "history_lines", "turbine_groups"))
+    return P.bulk_load(store, files, lines, groups, infer_layouts=True)
+
+
 def feed_daily_load(spark: SparkSession, tables_dir: str, target_date: str = DEFAULT_LOAD_DATE) -> DataFrame:
     """Daily load of the typed feed for one date; the anomaly store after the run."""
     store = open_seeded_store(spark, tables_dir, "feed-daily-load")
@@ -215,3 +229,22 @@ INSERT_SUMMARY_SQL = _merge_sql("SELECT * FROM daily_summary", feed_jobs.DAILY_S
                                 "date, turbine_id")
 INSERT_ANOMALIES_SQL = _merge_sql("SELECT * FROM daily_anomalies", feed_jobs.ROLLING_ANOMALIES_SQL,
                                   "date, turbine_id")
+
+REVISE_HISTORY_SQL = f"""
+WITH s AS ({_STORED_READINGS}), c AS ({feed_jobs.CLEAN_READINGS_DAILY_SQL}),
+touched AS (
+  SELECT DISTINCT c.turbine_id, c.date FROM c LEFT JOIN s ON c.timestamp = s.timestamp AND c.turbine_id = s.turbine_id
+  WHERE s.timestamp IS NULL OR c.wind_speed <> s.wind_speed OR c.wind_direction <> s.wind_direction
+     OR c.power_output <> s.power_output),
+days AS (
+  SELECT turbine_id, date, CAST(sum(CAST(power_output AS DECIMAL(38,10))) AS DOUBLE) AS total_power_output
+  FROM ({UPSERT_READINGS_SQL}) GROUP BY turbine_id, date),
+scored AS (
+  SELECT DISTINCT d.turbine_id, d.date FROM days d JOIN touched t
+    ON d.turbine_id = t.turbine_id AND d.date BETWEEN t.date AND t.date + 7),
+flagged AS (
+  SELECT date, turbine_id, total_power_output, hist_mean_daily_output, hist_std_daily_output, true AS is_anomaly
+  FROM ({feed_jobs.rolling_sql("SELECT * FROM days")}) WHERE {feed_jobs.FLAG_CONDITION})
+SELECT * FROM daily_anomalies ANTI JOIN scored USING (turbine_id, date)
+UNION ALL SELECT * FROM flagged SEMI JOIN scored USING (turbine_id, date)
+"""

@@ -107,14 +107,14 @@ def load_cleaned(store: Store, cleaned: DataFrame, score: bool, update_existing:
     return store.read("daily_anomalies")
 
 
-def judge_files(store: Store, files: DataFrame, lines: DataFrame,
-                groups: DataFrame) -> tuple[DataFrame, str]:
+def judge_files(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame,
+                layouts: DataFrame | None = None) -> tuple[DataFrame, str]:
     """Verdicts of the files, computed once, recorded beside the stores; (verdicts, staged path).
 
     The returned table is the staged copy, so loading reads the verdicts
     instead of judging the files a second time.
     """
-    verdicts, path = stage(store, L.file_verdicts(files, lines, groups), "verdicts")
+    verdicts, path = stage(store, L.file_verdicts(files, lines, groups, layouts), "verdicts")
     store.record_verdicts(verdicts)
     return verdicts, path
 
@@ -147,9 +147,11 @@ def run_batch(store: Store, files: DataFrame, lines: DataFrame, groups: DataFram
 
 
 def bulk_load(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame,
-              group_name: str | None = None) -> DataFrame:
+              group_name: str | None = None, infer_layouts: bool = False) -> DataFrame:
     """Load accepted whole-history group files: every day, cleaned per turbine, unscored.
 
+    With ``infer_layouts``, each file's timestamps are read in the layout that its
+    values show (see ``sources.layouts``); otherwise only standard ones are taken.
     Returns the summary store as read back.
     """
     grp = L.source_group(L.csv_files(files).select("file_path"), groups)
@@ -158,12 +160,17 @@ def bulk_load(store: Store, files: DataFrame, lines: DataFrame, groups: DataFram
     if group_name is not None:
         history_files = history_files.where(F.col("file_path").contains(f"/{group_name}.csv"))
     chosen = files.join(history_files.select("file_path"), "file_path", "left_semi")
-    verdicts, path = judge_files(store, chosen, lines, groups)
+    layouts, layouts_path = None, None
+    if infer_layouts:
+        layouts, layouts_path = stage(store, L.infer_timestamp_layouts(chosen, lines), "layouts")
+    verdicts, path = judge_files(store, chosen, lines, groups, layouts)
     try:
-        rows = _with_line_order(L.validated_ingest(chosen, lines, groups, verdicts))
+        rows = _with_line_order(L.validated_ingest(chosen, lines, groups, verdicts, layouts))
         load_cleaned(store, C.clean_readings(rows, "batch"), score=False)
     finally:
         remove_own_dir(store.spark, path)
+        if layouts_path:
+            remove_own_dir(store.spark, layouts_path)
     return store.read("daily_summary")
 
 

@@ -134,12 +134,15 @@ class Store:
         return self.read(table)
 
     def upsert_readings(self, incoming: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
-        """Readings with incoming sensor values on key conflicts; only touched dates rewritten.
+        """Readings with incoming sensor values on key conflicts; see ``upsert``."""
+        return self.upsert("turbine_readings", incoming, withdrawn)
 
-        Stored rows whose timestamp, turbine_id and date are in ``withdrawn`` are
-        removed, unless they come in again.
+    def upsert(self, table: str, incoming: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+        """A table with incoming values on key conflicts; only touched dates are rewritten.
+
+        Stored rows whose key and date are in ``withdrawn`` are removed, unless they
+        come in again.
         """
-        table = "turbine_readings"
         schema, key = STORE_TABLES[table]
         cols = [f.name for f in schema.fields]
         staged_in, in_path = self._stage(conform(incoming, table), table)

@@ -25,7 +25,8 @@ from gustline.functions.parsing import (
     parse_timestamp,
     parse_turbine_id,
 )
-from gustline.schema import REQUIRED_COLUMNS, SENSORS
+from gustline.schema import REQUIRED_COLUMNS, SENSORS, TIMESTAMP
+from gustline.sources.layouts import LAYOUT_COLUMN, parse_in_layout_of, timestamp_layouts
 
 # The part of a path that names the group: landing/<gateway>/<segment>...
 GROUP_SEGMENT_PATTERN = r"^landing/[^/]+/([^/]+)"
@@ -100,12 +101,23 @@ def required_columns(files: DataFrame, lines: DataFrame) -> DataFrame:
     return per_file.where(F.size("missing") > 0).select("file_path", "missing")
 
 
-def file_info(files: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per .csv file: listing, header layout (null without lines) and group."""
+def infer_timestamp_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """How each .csv file with a ``timestamp`` column writes its timestamps: ``file_path, timestamp_layout``."""
+    listed = csv_files(files)
+    info = listed.select("file_path").join(header_layouts_per_file(lines), "file_path").where("_pos_timestamp > 0")
+    return timestamp_layouts(bind_fields(lines, info).select("file_path", TIMESTAMP), listed)
+
+
+def file_info(files: DataFrame, lines: DataFrame, groups: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """One row per .csv file: listing, header layout (null without lines) and group.
+
+    With ``layouts``, timestamps are read in the layout given for each file.
+    """
     listed = csv_files(files).select("file_path", "size_bytes", "modified_at")
     layout = header_layouts_per_file(lines)
     grp = source_group(listed.select("file_path"), groups)
-    return listed.join(layout, "file_path", "left").join(grp, "file_path", "left")
+    info = listed.join(layout, "file_path", "left").join(grp, "file_path", "left")
+    return info if layouts is None else info.join(layouts.select("file_path", LAYOUT_COLUMN), "file_path", "left")
 
 
 def bind_fields(lines: DataFrame, info: DataFrame) -> DataFrame:
@@ -141,7 +153,8 @@ def _typed(bound: DataFrame) -> DataFrame:
     """Typed values and per-field failure flags of bound lines."""
     ts_raw, id_raw = F.col("timestamp"), F.col("turbine_id")
     typed = {
-        "_ts": parse_timestamp(ts_raw),
+        "_ts": (parse_in_layout_of(ts_raw, F.col(LAYOUT_COLUMN)) if LAYOUT_COLUMN in bound.columns
+                else parse_timestamp(ts_raw)),
         "_id": parse_turbine_id(id_raw),
         **{f"_{c}": parse_number(F.col(c)) for c in SENSORS},
     }
@@ -188,7 +201,8 @@ def coerce_types(files: DataFrame, lines: DataFrame) -> DataFrame:
             .where(F.col("failures") > 0))
 
 
-def file_verdicts(files: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
+def file_verdicts(files: DataFrame, lines: DataFrame, groups: DataFrame,
+                  layouts: DataFrame | None = None) -> DataFrame:
     """One accept-or-reject verdict per .csv file with its sorted reason codes.
 
     Reasons: empty (no lines), malformed (a line with more fields than the
@@ -196,7 +210,7 @@ def file_verdicts(files: DataFrame, lines: DataFrame, groups: DataFrame) -> Data
     present), bad_group (path not under a known data_group_<n>) and
     id_out_of_range (an id outside the group's range).
     """
-    info = file_info(files, lines, groups)
+    info = file_info(files, lines, groups, layouts)
     checks = _file_checks(lines, info)
     v = info.join(checks, "file_path", "left")
     has_lines = F.col("header").isNotNull()
@@ -289,11 +303,11 @@ def typed_rows(lines: DataFrame, info: DataFrame) -> DataFrame:
 
 
 def validated_ingest(files: DataFrame, lines: DataFrame, groups: DataFrame,
-                     verdicts: DataFrame | None = None) -> DataFrame:
+                     verdicts: DataFrame | None = None, layouts: DataFrame | None = None) -> DataFrame:
     """Typed rows of every accepted .csv file; rejected files contribute nothing."""
-    verdicts = file_verdicts(files, lines, groups) if verdicts is None else verdicts
+    verdicts = file_verdicts(files, lines, groups, layouts) if verdicts is None else verdicts
     accepted = verdicts.where("accepted").select("file_path")
-    info = file_info(files, lines, groups).join(accepted, "file_path", "left_semi")
+    info = file_info(files, lines, groups, layouts).join(accepted, "file_path", "left_semi")
     return typed_rows(lines, info).select(*TYPED_COLUMNS)
 
 
