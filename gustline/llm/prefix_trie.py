@@ -7,8 +7,13 @@ there join in. So every node is found once, with the sums of everything below it
 at hand. Levels are aggregated before they are shuffled, which keeps a first turn
 that most conversations share from filling one task.
 
-A turn is known by a digest; texts do not travel. A node carries the digests of
-the turns above it, but for a bounded number of levels only (``CARRIED``).
+Few conversations are very long, and a Spark job for each of their turns would be a
+waste. Everything below level ``SHALLOW`` is therefore peeled in one pass: sorted,
+nodes with the same beginning follow each other, and a task peels them off a stack
+that is as deep as the conversation at hand.
+
+A turn is known by a digest; texts do not travel. The digests of a conversation
+(24 bytes a turn) have to fit into memory.
 """
 
 from __future__ import annotations
@@ -22,8 +27,8 @@ from pyspark.sql import functions as F
 
 from gustline.llm.staging import Staging
 
-#: Levels whose digests a node carries along before it fetches those of the levels above.
-CARRIED = 32
+#: Levels from the root that are grouped by a Spark job each.
+SHALLOW = 12
 #: Ids of conversations with equal turns are put together in ranges of this width before they are digested.
 ID_RANGE = 4096
 _ROOT = bytes(16)
@@ -43,6 +48,54 @@ def _prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"conv_id": batch["conv_id"], "depth": depths, "key": keys, "bytes": batch["bytes"]})
 
 
+_SUMS = ("n_convs", "n_children", "n_leaves", "saved_bytes")
+_NODE = "depth bigint, key binary, parent binary, conv_id bigint, " + ", ".join(f"{c} bigint" for c in _SUMS)
+
+
+def _peeled(shallow: int):
+    """Nodes below level ``shallow``, from whole conversations sorted by their digests.
+
+    The nodes of level ``shallow`` itself come as what lies below them, with the digests above.
+    """
+    columns = ["depth", "key", "parent", "conv_id", *_SUMS, "path"]
+
+    def peel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stack: list[list] = []  # key, bytes, conv_id, n_convs, n_children, n_leaves, saved_bytes
+        head, found = None, []
+
+        def close(depth: int):
+            """Strike out last turns until ``depth`` nodes are open."""
+            while len(stack) > depth:
+                key, size, conv, convs, children, leaves, saved = stack.pop()
+                if not stack:  # the node of level ``shallow``
+                    found.append((shallow, key, None, conv, convs, children, leaves, saved, head))
+                    return
+                leaves, saved = leaves if children else 1, saved + (convs - 1) * size
+                found.append((shallow + len(stack), key, stack[-1][0], conv, convs, children, leaves, saved, None))
+                above = stack[-1]
+                above[2:] = [min(above[2], conv), above[3] + convs, above[4] + 1, above[5] + leaves, above[6] + saved]
+
+        for batch in batches:
+            for top, keys, sizes, conv, convs, path in zip(*[batch[c] for c in (
+                    "top", "keys", "sizes", "conv_id", "n_convs", "path")]):
+                line = [top, *keys]
+                shared = 0
+                while shared < min(len(stack), len(line)) and stack[shared][0] == line[shared]:
+                    shared += 1
+                close(shared)
+                if not stack:
+                    head = path
+                for key, size in zip(line[len(stack):], [0, *sizes][len(stack):]):
+                    stack.append([key, size, conv, 0, 0, 0, 0])
+                stack[-1][2:4] = [min(stack[-1][2], conv), stack[-1][3] + convs]
+            yield pd.DataFrame(found, columns=columns)
+            found = []
+        close(0)
+        yield pd.DataFrame(found, columns=columns)
+
+    return peel
+
+
 def _id_digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """SHA-256 of the comma-joined ids of each node, from pieces sorted by node and id."""
     node = digest = None
@@ -74,8 +127,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     order that depends on their content only, and repeated rows as turns of their own. A null
     role or text reads as an empty one. Conversations without turns are known only
     from the column ``conv_id`` of ``conversations``. Rows without a ``conv_id`` are
-    in no conversation. Without conversations there is no node. The number of Spark
-    jobs is that of the turns of the longest conversation.
+    in no conversation. Without conversations there is no node.
     """
     stage = Staging(turns.sparkSession, "prefix-trie")
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
@@ -88,14 +140,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         .select("conv_id", "turn_key", "bytes")
         .mapInPandas(_prefixes, "conv_id bigint, depth bigint, key binary, bytes bigint"))
 
-    # the path of a conversation, in blocks of CARRIED turns: (digest up to a turn, its bytes), ascending
-    block = F.floor((F.col("depth") - 1) / CARRIED)
-    paths = prefixes.groupBy("conv_id", block.alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("depth", "key", "bytes"))).alias("path"))
-    last = F.col("path")[F.size("path") - 1]
-    paths = stage.write(paths.withColumn("depth", last["depth"]).select("*", last["key"].alias("key")))
-    ended = paths.groupBy("conv_id").agg(F.max("depth").alias("depth"), F.max_by("key", "depth").alias("key"),
-                                         F.max_by("path", "depth").alias("path"))
+    # the path of a conversation: the digest up to each turn and the turn's bytes
+    path = F.sort_array(F.collect_list(F.struct("depth", "key", "bytes")))
+    ended = stage.write(prefixes.groupBy("conv_id").agg(path.alias("path")).select(
+        "conv_id", F.size("path").cast("long").alias("depth"), F.get("path", F.size("path") - 1)["key"].alias("key"),
+        F.transform("path", lambda s: F.struct(s["key"].alias("key"), s["bytes"].alias("bytes"))).alias("path")))
     if conversations is not None:
         silent = (conversations.where("conv_id is not null").select(F.col("conv_id").cast("long")).distinct()
                   .join(ended.select("conv_id"), "conv_id", "left_anti"))
@@ -111,33 +160,31 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         deepest = -1
 
     level, levels = None, []
-    for depth in range(deepest, -1, -1):
-        nodes = whole.where(F.col("depth") == depth).drop("depth")
+    if deepest > SHALLOW:
+        tail = F.slice("path", SHALLOW + 1, F.size("path"))
+        peeled = stage.write(
+            whole.where(F.col("depth") > SHALLOW)
+            .select(F.get("path", F.lit(SHALLOW - 1))["key"].alias("top"), tail["key"].alias("keys"),
+                    tail["bytes"].alias("sizes"), "conv_id", "n_convs", F.slice("path", 1, SHALLOW).alias("path"))
+            .repartition("top").sortWithinPartitions("top", "keys")
+            .mapInPandas(_peeled(SHALLOW), f"{_NODE}, path array<struct<key binary, bytes bigint>>"))
+        levels.append(peeled.where(F.col("depth") > SHALLOW).drop("path"))
+        level = peeled.where(F.col("depth") == SHALLOW).select("key", "conv_id", *_SUMS, "path")
+    for depth in range(min(deepest, SHALLOW), -1, -1):
+        nodes = whole.where(F.col("depth") == depth).select("key", "conv_id", *_SUMS, "path")
         if level is not None:
-            if depth and depth % CARRIED == 0:  # the carried digests are used up
-                above = paths.where(F.col("block") == depth // CARRIED - 1).select("conv_id", "path")
-                level = level.drop("path").join(above, "conv_id")
             nodes = nodes.unionByName(level)
-        nodes = nodes.groupBy("key").agg(
-            F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves",
-                                                                            "saved_bytes")],
-            F.any_value("path").alias("path"))
-        own, above = F.col("path")[F.size("path") - 1], F.col("path")[F.size("path") - 2]
-        parent = F.lit(None).cast("binary") if depth == 0 else F.lit(_ROOT) if depth == 1 else above["key"]
-        if depth > 1 and (depth - 1) % CARRIED == 0:  # the first turn of a block: its parent ends the block above
-            before = paths.where(F.col("block") == depth // CARRIED - 1).select("conv_id", F.col("key").alias("parent"))
-            nodes = nodes.join(before, "conv_id")
-        else:
-            nodes = nodes.withColumn("parent", parent)
-        nodes = nodes.withColumns({
+        nodes = nodes.groupBy("key").agg(F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in _SUMS],
+                                         F.any_value("path").alias("path"))
+        own, above = F.get("path", F.lit(depth - 1)), F.get("path", F.lit(depth - 2))
+        nodes = stage.write(nodes.withColumns({
             "depth": F.lit(depth).cast("long"),
+            "parent": above["key"] if depth > 1 else F.lit(_ROOT if depth else None).cast("binary"),
             "n_leaves": F.when(F.col("n_children") == 0, 1).otherwise(F.col("n_leaves")),
-            "saved_bytes": F.col("saved_bytes") + (F.col("n_convs") - 1) * (own["bytes"] if depth else zero)})
-        nodes = stage.write(nodes)
+            "saved_bytes": F.col("saved_bytes") + ((F.col("n_convs") - 1) * own["bytes"] if depth else 0)}))
         levels.append(nodes.drop("path"))
-        level = nodes.select(
-            F.col("parent").alias("key"), "conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"), "n_leaves",
-            "saved_bytes", F.slice("path", 1, F.greatest(F.size("path") - 1, F.lit(0))).alias("path"))
+        level = nodes.select(F.col("parent").alias("key"), "conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"),
+                             "n_leaves", "saved_bytes", "path")
 
     if not levels:
         return turns.sparkSession.createDataFrame([], _RESULT)

@@ -50,10 +50,10 @@ def plain_trie(conversations: dict[int, list[tuple[str, str]]]):
     return rows
 
 
-@pytest.mark.parametrize("carried", [2, 32])
-def test_trie_equals_plain_version(spark, monkeypatch, carried):
-    monkeypatch.setattr(prefix_trie, "CARRIED", carried)
-    rng = random.Random(carried)
+@pytest.mark.parametrize("shallow", [1, 3, 12])
+def test_trie_equals_plain_version(spark, monkeypatch, shallow):
+    monkeypatch.setattr(prefix_trie, "SHALLOW", shallow)
+    rng = random.Random(shallow)
     conversations = {c: [(rng.choice(["user", ""]), rng.choice(["é", "b", ""])) for _ in range(rng.randrange(8))]
                      for c in range(0, 9000, 150)}
     conversations |= {c: [("user", "same")] * 5 for c in range(1, 50)}
