@@ -94,7 +94,7 @@ def build_index(ids: list[int], texts: list[str]) -> Index:
     begun: list[dict] = [defaultdict(list) for _ in range(REPETITIONS)]
     for i, n in enumerate(lengths.tolist()):
         if n:
-            early = found.first[i] + np.arange(max(1, n - max(8, n // 4)))  # leaves room for a walk
+            early = found.first[i] + np.arange(n - min(max(8, n // 4), n // 2))  # leaves room for a walk
             rare = np.argsort(common[early], kind="stable")[:REPETITIONS].tolist()
             for repetition in range(REPETITIONS):
                 skipped = rare[repetition % len(rare)]

@@ -131,6 +131,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     stage = Staging(turns.sparkSession, "prefix-trie")
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
+    # Written first, as Spark 4.1 may take a union for dealt by its keys when it is not, and skip the shuffle below.
     hashed = stage.write(turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"), "turn",
         F.unhex(F.md5(F.concat(F.md5(role.cast("binary")), F.md5(text.cast("binary"))))).alias("turn_key"),
