@@ -28,6 +28,7 @@ from gustline.functions.columns import (
     limit_violation,
     nan_as_null,
 )
+from gustline.operators.percentiles import exact_percentiles
 from gustline.schema import SENSOR_LIMITS, SENSORS, TIMESTAMP, TURBINE_ID, CleaningConfig
 
 BUCKET = "_bucket"
@@ -265,7 +266,8 @@ def outliers_iqr(df: DataFrame, scope=("turbine_id", "date"), feature: str = "po
                  factor: float = 1.5, action: str = "drop") -> DataFrame:
     """Flag or drop values outside [Q1 - f IQR, Q3 + f IQR] of their scope.
 
-    Quartiles are exact, with linear interpolation between order statistics.
+    Quartiles are exact, with linear interpolation between order statistics, and no
+    task holds a scope that spans days.
     A missing value is an outlier; a one-value scope keeps its value. The
     result of ``flag`` also carries ``q1`` and ``q3``.
     """
@@ -273,9 +275,12 @@ def outliers_iqr(df: DataFrame, scope=("turbine_id", "date"), feature: str = "po
         raise ValueError(f"action must be 'flag' or 'drop', not {action!r}")
     scope = scope_columns(scope)
     v = F.col(feature)
-    stats = (df.groupBy(*scope)
-             .agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
-             .select(*scope, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    if set(SCOPES["daily"]) <= set(scope):  # a day of one turbine is small
+        stats = (df.groupBy(*scope)
+                 .agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+                 .select(*scope, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")))
+    else:
+        stats = exact_percentiles(df, scope, feature, {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     inside = (v >= F.col("q1") - F.lit(factor) * iqr) & (v <= F.col("q3") + F.lit(factor) * iqr)
     flagged = (attach_scope_stats(df, stats, scope)
