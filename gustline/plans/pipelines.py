@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -107,16 +108,24 @@ def load_cleaned(store: Store, cleaned: DataFrame, score: bool, update_existing:
     return store.read("daily_anomalies")
 
 
-def judge_files(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame,
-                layouts: DataFrame | None = None) -> tuple[DataFrame, str]:
-    """Verdicts of the files, computed once, recorded beside the stores; (verdicts, staged path).
+@contextmanager
+def judged_files(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame, layouts: DataFrame | None = None):
+    """Verdicts of the files and their typed lines, both staged while a load uses them.
 
-    The returned table is the staged copy, so loading reads the verdicts
-    instead of judging the files a second time.
+    The text is parsed once: verdicts and rows come from the staged lines. The
+    verdicts are recorded beside the stores.
     """
-    verdicts, path = stage(store, L.file_verdicts(files, lines, groups, layouts), "verdicts")
-    store.record_verdicts(verdicts)
-    return verdicts, path
+    made = []
+    try:
+        judged, path = stage(store, L.judged_lines(files, lines, groups, layouts), "lines")
+        made.append(path)
+        verdicts, path = stage(store, L.file_verdicts(files, lines, groups, layouts, judged), "verdicts")
+        made.append(path)
+        store.record_verdicts(verdicts)
+        yield verdicts, judged
+    finally:
+        for path in made:
+            remove_own_dir(store.spark, path)
 
 
 def _with_line_order(rows: DataFrame) -> DataFrame:
@@ -135,15 +144,12 @@ def run_batch(store: Store, files: DataFrame, lines: DataFrame, groups: DataFram
     """
     one = files.where(F.col("file_path") == file_path)
     one_lines = lines.where(F.col("file_path") == file_path)
-    verdicts, path = judge_files(store, one, one_lines, groups)
-    try:
-        rows = _with_line_order(L.validated_ingest(one, one_lines, groups, verdicts))
+    with judged_files(store, one, one_lines, groups) as (verdicts, judged):
+        rows = _with_line_order(L.validated_ingest(one, one_lines, groups, verdicts, judged=judged))
         if target_date is not None:
             rows = C.filter_date(rows, _date(target_date))
         cleaned = C.clean_readings(rows, "daily" if target_date is not None else "batch")
         return load_cleaned(store, cleaned, target_date is not None, update_existing, window_days, sigma)
-    finally:
-        remove_own_dir(store.spark, path)
 
 
 def bulk_load(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame,
@@ -163,12 +169,11 @@ def bulk_load(store: Store, files: DataFrame, lines: DataFrame, groups: DataFram
     layouts, layouts_path = None, None
     if infer_layouts:
         layouts, layouts_path = stage(store, L.infer_timestamp_layouts(chosen, lines), "layouts")
-    verdicts, path = judge_files(store, chosen, lines, groups, layouts)
     try:
-        rows = _with_line_order(L.validated_ingest(chosen, lines, groups, verdicts, layouts))
-        load_cleaned(store, C.clean_readings(rows, "batch"), score=False)
+        with judged_files(store, chosen, lines, groups, layouts) as (verdicts, judged):
+            rows = _with_line_order(L.validated_ingest(chosen, lines, groups, verdicts, judged=judged))
+            load_cleaned(store, C.clean_readings(rows, "batch"), score=False)
     finally:
-        remove_own_dir(store.spark, path)
         if layouts_path:
             remove_own_dir(store.spark, layouts_path)
     return store.read("daily_summary")
@@ -180,12 +185,9 @@ def backfill(store: Store, files: DataFrame, lines: DataFrame, groups: DataFrame
     """Load every accepted dated snapshot (of one group folder, or all) as one job."""
     if group_name is not None:
         files = files.where(F.col("file_path").contains(f"/{group_name}/"))
-    verdicts, path = judge_files(store, files, lines, groups)
-    try:
-        rows = _with_line_order(L.snapshot_scan(files, lines, groups, verdicts))
+    with judged_files(store, files, lines, groups) as (verdicts, judged):
+        rows = _with_line_order(L.snapshot_scan(files, lines, groups, verdicts, judged))
         return load_cleaned(store, C.clean_readings(rows, "daily"), True, False, window_days, sigma)
-    finally:
-        remove_own_dir(store.spark, path)
 
 
 def load_feed_day(store: Store, readings: DataFrame, target_date, update_existing: bool = False,

@@ -170,18 +170,26 @@ def _typed(bound: DataFrame) -> DataFrame:
     return out.withColumn("_out_of_range", F.coalesce(out_of_range, F.lit(False)))
 
 
-def _file_checks(lines: DataFrame, info: DataFrame) -> DataFrame:
-    """Per file, from one aggregation over its data lines: malformed lines and type failures."""
-    typed = _typed(bind_fields(lines, info))
-    aggs = [
-        F.count(F.lit(1)).alias("data_lines"),
-        F.min(F.when(F.col("overlong"), F.col("line_no"))).alias("first_bad_line"),
-        F.count_if("_out_of_range").alias("out_of_range_lines"),
-    ]
+def judged_lines(files: DataFrame, lines: DataFrame, groups: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
+    """Typed values of every data line of the .csv files, and the rules that each breaks taken alone.
+
+    ``faults`` is a sorted list of the codes malformed, missing_columns (of its
+    file's header), bad_type (only under a complete header) and id_out_of_range.
+    Verdicts and rows both derive from this table: stage it where both are needed, and
+    the text is parsed once.
+    """
+    typed = _typed(bind_fields(lines, file_info(files, lines, groups, layouts)))
+    complete = F.size("missing") == 0
+    fails = F.lit(False)
     for c in REQUIRED_COLUMNS:
-        aggs.append(F.count_if(f"_fail_{c}").alias(f"fail_{c}"))
-        aggs.append(F.min(F.when(F.col(f"_fail_{c}"), F.col(c))).alias(f"example_{c}"))
-    return typed.groupBy("file_path").agg(*aggs)
+        fails = fails | F.col(f"_fail_{c}")
+    codes = {"bad_type": complete & fails, "id_out_of_range": F.col("_out_of_range"),
+             "malformed": F.col("overlong"), "missing_columns": ~complete}
+    faults = F.array_compact(F.array(*[F.when(broken, F.lit(code)) for code, broken in codes.items()]))
+    return typed.select(
+        "file_path", "line_no", "group_id", "file_date", "is_snapshot",
+        F.col("_ts").alias("timestamp"), F.col("_id").alias("turbine_id"), *[F.col(f"_{c}").alias(c) for c in SENSORS],
+        faults.alias("faults"), F.when((F.size(faults) > 0) | F.col("_ts").isNull(), F.array_join("_fields", ",")).alias("faulty_line"))
 
 
 def coerce_types(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -194,7 +202,11 @@ def coerce_types(files: DataFrame, lines: DataFrame) -> DataFrame:
     info = info.withColumns({"group_id": F.lit(None).cast("long"),
                              "min_id": F.lit(None).cast("long"),
                              "max_id": F.lit(None).cast("long")})
-    checks = _file_checks(lines, info)
+    aggs = []
+    for c in REQUIRED_COLUMNS:
+        aggs += [F.count_if(f"_fail_{c}").alias(f"fail_{c}"),
+                 F.min(F.when(F.col(f"_fail_{c}"), F.col(c))).alias(f"example_{c}")]
+    checks = _typed(bind_fields(lines, info)).groupBy("file_path").agg(*aggs)
     pairs = ", ".join(f"'{c}', fail_{c}, example_{c}" for c in REQUIRED_COLUMNS)
     return (checks.selectExpr("file_path", f"stack({len(REQUIRED_COLUMNS)}, {pairs}) "
                               "AS (column, failures, example)")
@@ -202,27 +214,27 @@ def coerce_types(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def file_verdicts(files: DataFrame, lines: DataFrame, groups: DataFrame,
-                  layouts: DataFrame | None = None) -> DataFrame:
+                  layouts: DataFrame | None = None, judged: DataFrame | None = None) -> DataFrame:
     """One accept-or-reject verdict per .csv file with its sorted reason codes.
 
     Reasons: empty (no lines), malformed (a line with more fields than the
     header), missing_columns, bad_type (checked only when all columns are
     present), bad_group (path not under a known data_group_<n>) and
-    id_out_of_range (an id outside the group's range).
+    id_out_of_range (an id outside the group's range). ``judged`` is the staged
+    result of :func:`judged_lines`, if there is one.
     """
-    info = file_info(files, lines, groups, layouts)
-    checks = _file_checks(lines, info)
-    v = info.join(checks, "file_path", "left")
+    judged = judged_lines(files, lines, groups, layouts) if judged is None else judged
+    broken = {code: F.array_contains("faults", code) for code in ("bad_type", "id_out_of_range", "malformed")}
+    checks = judged.where(F.size("faults") > 0).groupBy("file_path").agg(
+        F.min(F.when(broken["malformed"], F.col("line_no"))).alias("first_bad_line"),
+        *[F.max(broken[code]).alias(f"_{code}") for code in ("bad_type", "id_out_of_range")])
+    v = file_info(files, lines, groups).join(checks, "file_path", "left")
     has_lines = F.col("header").isNotNull()
-    all_columns = has_lines & (F.size("missing") == 0)
-    type_fail = F.lit(False)
-    for c in REQUIRED_COLUMNS:
-        type_fail = type_fail | (F.coalesce(F.col(f"fail_{c}"), F.lit(0)) > 0)
     conditions = {
         "bad_group": F.col("group_id").isNull(),
-        "bad_type": all_columns & type_fail,
+        "bad_type": F.col("_bad_type"),
         "empty": (F.col("size_bytes") == 0) | ~has_lines,
-        "id_out_of_range": has_lines & (F.coalesce(F.col("out_of_range_lines"), F.lit(0)) > 0),
+        "id_out_of_range": F.col("_id_out_of_range"),
         "malformed": F.col("first_bad_line").isNotNull(),
         "missing_columns": has_lines & (F.size("missing") > 0),
     }
@@ -291,41 +303,60 @@ def missing_turbines(files: DataFrame, lines: DataFrame, groups: DataFrame) -> D
 TYPED_COLUMNS = ["file_path", "line_no", "group_id", "timestamp", "turbine_id", *SENSORS]
 
 
-def typed_rows(lines: DataFrame, info: DataFrame) -> DataFrame:
-    """Typed rows of the data lines of the files in ``info``."""
-    typed = _typed(bind_fields(lines, info))
-    return typed.select(
-        "file_path", "line_no", "group_id",
-        F.col("_ts").alias("timestamp"), F.col("_id").alias("turbine_id"),
-        *[F.col(f"_{c}").alias(c) for c in SENSORS],
-        *([F.col("file_date")] if "file_date" in info.columns else []),
-    )
-
-
 def validated_ingest(files: DataFrame, lines: DataFrame, groups: DataFrame,
-                     verdicts: DataFrame | None = None, layouts: DataFrame | None = None) -> DataFrame:
+                     verdicts: DataFrame | None = None, layouts: DataFrame | None = None,
+                     judged: DataFrame | None = None) -> DataFrame:
     """Typed rows of every accepted .csv file; rejected files contribute nothing."""
-    verdicts = file_verdicts(files, lines, groups, layouts) if verdicts is None else verdicts
-    accepted = verdicts.where("accepted").select("file_path")
-    info = file_info(files, lines, groups, layouts).join(accepted, "file_path", "left_semi")
-    return typed_rows(lines, info).select(*TYPED_COLUMNS)
+    judged = judged_lines(files, lines, groups, layouts) if judged is None else judged
+    verdicts = file_verdicts(files, lines, groups, layouts, judged) if verdicts is None else verdicts
+    return judged.join(verdicts.where("accepted").select("file_path"), "file_path", "left_semi").select(*TYPED_COLUMNS)
 
 
 def snapshot_scan(files: DataFrame, lines: DataFrame, groups: DataFrame,
-                  verdicts: DataFrame | None = None) -> DataFrame:
+                  verdicts: DataFrame | None = None, judged: DataFrame | None = None) -> DataFrame:
     """Rows each accepted dated snapshot contributes: those of the date in its name.
 
     The whole file is validated first (a bad row of an earlier day rejects the
     snapshot); then only rows whose timestamp falls on the file's date are
     kept, so corrected copies of earlier days are ignored.
     """
-    verdicts = file_verdicts(files, lines, groups) if verdicts is None else verdicts
-    accepted = verdicts.where(F.col("accepted") & F.col("is_snapshot")).select("file_path")
-    info = file_info(files, lines, groups).join(accepted, "file_path", "left_semi")
-    rows = typed_rows(lines, info)
-    return (rows.where(F.to_date("timestamp") == F.col("file_date"))
-            .select("file_path", "line_no", "file_date", "group_id", "timestamp", "turbine_id",
-                    *SENSORS))
+    judged = judged_lines(files, lines, groups) if judged is None else judged
+    verdicts = file_verdicts(files, lines, groups, judged=judged) if verdicts is None else verdicts
+    return (judged.where(F.col("is_snapshot") & (F.to_date("timestamp") == F.col("file_date")))
+            .join(verdicts.where("accepted").select("file_path"), "file_path", "left_semi")
+            .select("file_path", "line_no", "file_date", "group_id", "timestamp", "turbine_id", *SENSORS))
+
+
+def recover_lost_days(judged: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Sound rows of the days that loading loses, each day from one snapshot.
+
+    Snapshots repeat their group's earlier days, so one bad line rejects every
+    later one too. A day is lost if no snapshot named for it is accepted. It is taken
+    from the earliest snapshot, named for that day or a later one, that holds a
+    sound line of it (of several files of one date, the first by path). A
+    line is sound if it has a timestamp and no fault. Repeated keys and values
+    out of physical limits stay, as in :func:`validated_ingest`.
+    """
+    day = F.to_date("timestamp")
+    sound = (judged.where(F.col("is_snapshot") & F.col("group_id").isNotNull() & (F.size("faults") == 0)
+                          & (day <= F.col("file_date"))).withColumn("date", day))
+    loaded = verdicts.where("accepted AND is_snapshot").select("group_id", F.col("file_date").alias("date"))
+    source = (sound.groupBy("group_id", "date").agg(F.min(F.struct("file_date", "file_path")).alias("_from"))
+              .join(loaded, ["group_id", "date"], "left_anti")
+              .select("group_id", "date", F.col("_from.file_path").alias("file_path")))
+    return (sound.join(source, ["file_path", "group_id", "date"], "left_semi")
+            .select("file_path", "line_no", "group_id", "date", "timestamp", "turbine_id", *SENSORS))
+
+
+def faulty_lines(judged: DataFrame) -> DataFrame:
+    """Every line with a fault, as ``file_path, line_no, faults, line``, to be corrected at its source.
+
+    A line without a timestamp, which no rule of the verdicts forbids, has the fault no_timestamp.
+    """
+    undated = F.col("timestamp").isNull() & (F.size("faults") == 0)
+    return judged.where(undated | (F.size("faults") > 0)).select(
+        "file_path", "line_no", F.when(undated, F.array(F.lit("no_timestamp"))).otherwise(F.col("faults")).alias("faults"),
+        F.col("faulty_line").alias("line"))
 
 
 def snapshot_corrections(files: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:

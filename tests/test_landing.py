@@ -156,3 +156,25 @@ def test_read_lines_from_a_real_folder(spark):
     assert got == [(i + 1, line) for i, line in enumerate(big)]
     listing = {r["file_path"]: r["size_bytes"] for r in csv_files.list_files(spark, root).collect()}
     assert listing["landing/gw/data_group_1/2024-04-18.csv"] == 0
+
+
+def test_days_lost_to_a_bad_line_come_from_the_next_snapshot(spark):
+    """Made-up snapshots: one bad line of the 2nd stays in every later file."""
+    one = "2024-04-01 00:00:00,1,5.0,100.0,10.0"
+    two = ["2024-04-02 00:00:00,1,5.0,100.0,20.0", "2024-04-02 01:00:00,2,oops,100.0,21.0", ",1,5.0,100.0,22.0"]
+    three = "2024-04-03 00:00:00,2,5.0,100.0,30.0"
+    content = {"2024-04-01": [one], "2024-04-02": [one, *two], "2024-04-03": [one, *two, three],
+               "2024-04-04": [one, *two, three]}
+    path = "landing/gw1/data_group_1/{}.csv".format
+    files = spark.createDataFrame([(path(d), 1, None) for d in content],
+                                  "file_path string, size_bytes long, modified_at timestamp_ntz")
+    lines = spark.createDataFrame([(path(d), n, x) for d, rows in content.items() for n, x in enumerate([HEADER, *rows], 1)],
+                                  "file_path string, line_no long, line string")
+    groups = spark.createDataFrame(GROUPS, "group_id long, group_name string, site string, min_id long, max_id long")
+    judged = L.judged_lines(files, lines, groups)
+    verdicts = L.file_verdicts(files, lines, groups, judged=judged)
+    rows = L.recover_lost_days(judged, verdicts).collect()
+    assert sorted((r["file_path"], r["line_no"], str(r["date"]), r["power_output"]) for r in rows) == [
+        (path("2024-04-02"), 3, "2024-04-02", 20.0), (path("2024-04-03"), 6, "2024-04-03", 30.0)]
+    bad = L.faulty_lines(judged).where(F.col("file_path") == path("2024-04-02")).orderBy("line_no").collect()
+    assert [(r["line_no"], r["faults"], r["line"]) for r in bad] == [(4, ["bad_type"], two[1]), (5, ["no_timestamp"], two[2])]
