@@ -59,13 +59,15 @@ def score_days(store: Store, batch_totals: DataFrame, window_days: int | None =
     the baseline from stored rows only, and the batch rows are kept. Without
     ``window_days`` the baseline is the whole history before a day.
     """
-    # The batch's date range (one small row) becomes literal bounds, so the
-    # stored readings are read only for the date partitions the scores need.
+    # The batch's date range (one small row) becomes literal bounds, so that
+    # totals are read only from the date partitions the scores need.
     lo, hi = batch_totals.agg(F.min("date"), F.max("date")).first()
     if lo is None:
         return store.spark.createDataFrame([], store.read("daily_anomalies").schema)
-    stored = (A.store_daily_totals(store.read("turbine_readings"),
-                                   None if window_days is None else lo - _dt.timedelta(days=window_days), hi)
+    earlier = F.col("date") < hi
+    if window_days is not None:
+        earlier = earlier & (F.col("date") >= lo - _dt.timedelta(days=window_days))
+    stored = (store.daily_totals().where(earlier)
               .select(TURBINE_ID, "date", "total_power_output")
               .withColumn("_today", F.lit(False)))
     today = batch_totals.select(TURBINE_ID, "date", "total_power_output").withColumn("_today", F.lit(True))

@@ -18,6 +18,10 @@ column, no repeated key) and refuses to publish when a check fails.
 Parquet has no multi-table transaction: tables are written one at a time,
 readings, then summaries, then anomalies, each idempotently, so rerunning a
 failed load completes it.
+
+A fourth table, ``daily_totals``, holds what the stored readings of each turbine-day
+add up to, so that scoring reads no readings. It is built when it is first asked
+for; from then on every merge of readings sums the dates that it touched anew.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.operators.analytics import daily_totals
 from gustline.schema import STORE_TABLES, TIMESTAMP
 
 
@@ -129,6 +134,7 @@ class Store:
                 stored_keys = self.read(table).where(F.col("date").isin(dates)).select(*key)
                 new_rows = staged_in.join(stored_keys, list(key), "left_anti")
                 by_date(new_rows.select(*cols)).write.mode("append").partitionBy("date").parquet(self.path(table))
+                self._keep_totals(table, dates)
         finally:
             remove_own_dir(self.spark, in_path)
         return self.read(table)
@@ -157,21 +163,40 @@ class Store:
             if withdrawn is not None:
                 existing = existing.join(withdrawn.select(*key), list(key), "left_anti")
             merged = upsert_rows(existing, staged_in, key)
-            staged, staged_path = self._stage(merged, table)
-            try:
-                (by_date(staged.select(*cols)).write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("date").parquet(self.path(table)))
-                if withdrawn is not None:  # a dynamic overwrite leaves dates without any row as they were
-                    for date in set(dates) - set(self._touched_dates(staged)):
-                        (staged.where(F.lit(False)).select(*cols).drop("date").write.mode("overwrite")
-                         .parquet(f"{self.path(table)}/date={date}"))
-            finally:
-                remove_own_dir(self.spark, staged_path)
+            self._replace_dates(table, merged, dates)
+            self._keep_totals(table, dates)
         finally:
             remove_own_dir(self.spark, in_path)
         return self.read(table)
 
+    def _replace_dates(self, table: str, rows: DataFrame, dates: list) -> None:
+        """Make ``rows`` all that the table holds of these dates; other dates are not touched."""
+        cols = [f.name for f in STORE_TABLES[table][0].fields]
+        staged, staged_path = self._stage(rows.select(*cols), table)
+        try:
+            (by_date(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("date").parquet(self.path(table)))
+            # a dynamic overwrite leaves dates without any row as they were
+            for date in set(dates) - set(self._touched_dates(staged)):
+                (staged.where(F.lit(False)).drop("date").write.mode("overwrite")
+                 .parquet(f"{self.path(table)}/date={date}"))
+        finally:
+            remove_own_dir(self.spark, staged_path)
+
+    def _keep_totals(self, table: str, dates: list) -> None:
+        """After a merge of readings on ``dates``, bring their daily totals in line, if totals are kept."""
+        if table == "turbine_readings" and path_exists(self.spark, self.path("daily_totals")):
+            readings = self.read(table).where(F.col("date").isin(dates))
+            self._replace_dates("daily_totals", daily_totals(readings), dates)
+
+    def daily_totals(self) -> DataFrame:
+        """Total power and number of the stored readings of each turbine-day, without reading them again."""
+        path = self.path("daily_totals")
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):  # never asked for, or stopped midway
+            totals = daily_totals(self.read("turbine_readings")).select(*[f.name for f in STORE_TABLES["daily_totals"][0]])
+            by_date(totals).write.mode("overwrite").partitionBy("date").parquet(path)
+        return self.read("daily_totals")
+
     def record_verdicts(self, verdicts: DataFrame) -> DataFrame:
         """Keep file verdicts beside the stores; returns the latest one of each file.
 

@@ -87,10 +87,19 @@ DAILY_ANOMALIES = T.StructType([
     T.StructField("is_anomaly", T.BooleanType(), False),
 ])
 
+# Derived from the stored readings and kept in step with them by every merge.
+DAILY_TOTALS = T.StructType([
+    T.StructField("date", T.DateType(), False),
+    T.StructField(TURBINE_ID, T.LongType(), False),
+    T.StructField("total_power_output", T.DoubleType(), False),
+    T.StructField("readings", T.LongType(), False),
+])
+
 STORE_TABLES = {
     "turbine_readings": (TURBINE_READINGS, READING_KEY),
     "daily_summary": (DAILY_SUMMARY, DAY_KEY),
     "daily_anomalies": (DAILY_ANOMALIES, DAY_KEY),
+    "daily_totals": (DAILY_TOTALS, DAY_KEY),
 }
 
 TURBINE_GROUPS = T.StructType([

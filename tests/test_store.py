@@ -80,3 +80,33 @@ def test_summaries_keep_first_value(spark, store):
 def test_empty_store_reads_empty(spark, store):
     assert store.read("daily_anomalies").count() == 0
     assert "is_anomaly" in store.read("daily_anomalies").columns
+
+
+def test_totals_follow_every_merge(spark, store):
+    from gustline.operators.analytics import daily_totals
+
+    store.insert("turbine_readings", readings(spark, [(t(1), 1, 1.0, 1.0, 1.0), (t(2), 1, 2.0, 2.0, 2.0)]))
+
+    def check(days):
+        kept = store.daily_totals()
+        assert not any("turbine_readings" in f for f in kept.inputFiles())
+        assert len(table(kept)) == days
+        assert table(kept) == table(daily_totals(store.read("turbine_readings")).select(*kept.columns))
+
+    check(2)
+    store.insert("turbine_readings", readings(spark, [(t(1), 1, 9.0, 9.0, 9.0), (t(1, 1), 1, 5.0, 5.0, 5.0),
+                                                      (t(3), 2, 3.0, 3.0, 1e29)]))
+    check(3)
+    store.upsert_readings(readings(spark, [(t(1), 1, 7.0, 7.0, 7.0)]),
+                          withdrawn=store.read("turbine_readings").where("turbine_id = 2"))
+    check(2)
+
+
+def test_scores_read_no_stored_readings(spark, store):
+    from gustline.plans.pipelines import score_days
+
+    store.insert("turbine_readings", readings(spark, [(t(d), 1, 1.0, 1.0, 10.0 + d % 2) for d in range(1, 8)]))
+    today = spark.createDataFrame([(1, dt.date(2024, 4, 8), 99.0)], "turbine_id long, date date, total_power_output double")
+    found = score_days(store, today)
+    assert not any("turbine_readings" in f for f in found.inputFiles())
+    assert [(r["turbine_id"], r["is_anomaly"]) for r in found.collect()] == [(1, True)]
