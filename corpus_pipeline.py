@@ -16,10 +16,10 @@ from gustline.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; it fills a missing ``lang``."""
+    """Documents in one of the languages that ``lang`` names; it fills a missing ``lang``."""
     bound_batches(spark)
     found = language.identify(docs, language.train(docs), to="_language")
-    return (found.where(F.col("_language.lang") != language.UNKNOWN)
+    return (found.where("_language.is_learned")
             .withColumn("lang", F.coalesce("lang", "_language.lang")).select(*docs.columns))
 
 
@@ -44,8 +44,8 @@ def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, their number, and the text they decode to."""
     bound_batches(spark)
-    return (byte_pairs.encode(docs, ranks_path(), decoded="decoded").withColumn("n_tokens", F.size("token_ids"))
-            .withColumn("text", F.col("decoded").cast("string")).drop("decoded"))
+    return (byte_pairs.encode(docs, ranks_path(), decoded="_decoded").withColumn("n_tokens", F.size("token_ids"))
+            .withColumn("text", F.col("_decoded").cast("string")).drop("_decoded"))
 
 
 STAGES = [
