@@ -37,6 +37,8 @@ from gustline.llm.staging import Staging
 #: Characters of the documents that are aligned together, and of the distinct words encoded in one call.
 BLOCK_CHARS = 1 << 23
 CALL_CHARS = 1 << 12
+#: Aligned words that a worker keeps for its next blocks; beyond these it starts anew.
+KEPT_WORDS = 400_000
 _SPACE_BETWEEN = re.compile(r" (?<=\S )(?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _BLOCKS = ("block bigint, doc_id array<bigint>, " + ", ".join(f"{c} array<bigint>" for c in _COUNTS) + ", "
@@ -94,6 +96,7 @@ class Aligner:
                         for i, p in enumerate(pieces)]
         self.a_sizes = np.array([len(t) for t in self.a_bytes])
         self.b_sizes = np.array([len(t) for t in self.b_bytes])
+        self.known: dict[str, Word | None] = {}
 
     def _encode(self, text: str):
         """Ids and byte ends of both sides over a space and ``text``; None if either changes the text."""
@@ -146,7 +149,9 @@ class Aligner:
 
     def words(self, wanted: list[str]) -> list[Word | None]:
         """Alignment of each distinct word (without its leading space); None where a tokenizer changes it."""
-        found: dict[str, Word | None] = {}
+        if len(self.known) > KEPT_WORDS:
+            self.known = {}
+        found = self.known
 
         def align(words: list[str]):
             aligned = self._aligned(words)
@@ -158,6 +163,8 @@ class Aligner:
 
         batch, size = [], 0
         for w in wanted:
+            if w in found:
+                continue
             if "\u2581" in w or w[:1].isspace() or w[-1:].isspace():  # could join with a neighbour
                 align([w])
                 continue
