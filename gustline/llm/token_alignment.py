@@ -37,7 +37,7 @@ from gustline.llm.staging import Staging
 #: Characters of the documents that are aligned together, and of the distinct words encoded in one call.
 BLOCK_CHARS = 1 << 23
 CALL_CHARS = 1 << 12
-#: Aligned words that a worker keeps for its next blocks; beyond these it starts anew.
+#: Aligned words that a worker keeps for its next blocks; beyond these it keeps those of the last block only.
 KEPT_WORDS = 400_000
 _SPACE_BETWEEN = re.compile(r" (?<=\S )(?=\S)")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -69,6 +69,11 @@ def _token_ends(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.n
     return begins[first] + total - total[first] + sizes[first]
 
 
+def _numbers(rows: list[tuple], width: int) -> np.ndarray:
+    """Rows of whole numbers as an array."""
+    return np.fromiter(chain.from_iterable(rows), np.int64, width * len(rows)).reshape(-1, width)
+
+
 class Word(NamedTuple):
     """How both sides read one word: numbers of tokens, groups and links, linked id pairs, and groups as text."""
 
@@ -105,13 +110,13 @@ class Aligner:
         found = self.a.encode(stream, add_special_tokens=False)
         a = np.array(found.ids, np.int64)
         pieces = [(p.id, p.begin, p.end) for p in self.b.encode(text, return_type="proto").pieces]
-        b, begins, ends = np.array(pieces, np.int64).reshape(-1, 3).T
+        b, begins, ends = _numbers(pieces, 3).T
         if (b"".join(map(self.a_bytes.__getitem__, found.ids)) != raw
                 or b"".join([self.b_bytes[p[0]] for p in pieces]) != raw):
             return None
         codes = np.frombuffer(stream.encode("utf-32-le"), np.uint32)
         byte_of = np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
-        spans = byte_of[np.array(found.offsets, np.int64).reshape(-1, 2)]
+        spans = byte_of[_numbers(found.offsets, 2)]
         begins, ends = begins + 1, ends + 1  # B's spans leave out the space that it adds
         begins[0] = 0
         return (a, _token_ends(spans[:, 0], spans[:, 1], self.a_sizes[a]),
@@ -149,8 +154,6 @@ class Aligner:
 
     def words(self, wanted: list[str]) -> list[Word | None]:
         """Alignment of each distinct word (without its leading space); None where a tokenizer changes it."""
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
         found = self.known
 
         def align(words: list[str]):
@@ -175,6 +178,8 @@ class Aligner:
                 batch, size = [], 0
         if batch:
             align(batch)
+        if len(found) > KEPT_WORDS:
+            self.known = {w: found[w] for w in wanted}
         return [found[w] for w in wanted]
 
 
