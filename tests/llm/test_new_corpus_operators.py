@@ -105,3 +105,13 @@ def test_token_alignment_equals_plain_version(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, n_a int")
     assert sorted(tuple(r) for r in token_alignment.align_tokens(docs, *paths).collect()) == want
     assert token_alignment.align_tokens(docs.limit(0), *paths).count() == 0
+
+
+def test_aligner_keeps_few_words_of_large_blocks(monkeypatch):
+    monkeypatch.setattr(token_alignment, "KEPT_WORDS", 10)
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = token_alignment.Aligner(*(os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    words = [f"word{i}" for i in range(100)]
+    first = aligner.words(words)
+    assert len(aligner.known) + len(aligner.older) <= 20
+    assert aligner.words(words[::-1]) == first[::-1]
