@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.functions.columns import exact_sum
 from gustline.operators import analytics as A
 from gustline.operators.cleaning import CLEAN_COLUMNS
 from gustline.plans.pipelines import stage
@@ -54,7 +55,7 @@ def revise_history(store: Store, cleaned: DataFrame, window_days: int = HISTORY_
 
         reach = F.col("date").between(first - _dt.timedelta(days=window_days), last + _dt.timedelta(days=window_days))
         revised = upsert_rows(readings.where(reach).select(*CLEAN_COLUMNS), incoming.where(reach), READING_KEY)
-        days, path = stage(store, A.daily_summary(revised).join(A.daily_totals(revised), list(DAY_KEY)), "days")
+        days, path = stage(store, A.daily_summary(revised, exact_sum("power_output").alias("total_power_output")), "days")
         made.append(path)
         after = F.explode(F.sequence("date", F.date_add("date", window_days))).alias("date")
         rescored = (A.rolling_scores(days.select(*DAY_KEY, "total_power_output"), window_days, sigma)
@@ -63,7 +64,7 @@ def revise_history(store: Store, cleaned: DataFrame, window_days: int = HISTORY_
         made.append(path)
         store.upsert("daily_anomalies", rescored.where("is_anomaly"), withdrawn=rescored.select(*DAY_KEY))
         store.upsert("daily_summary", days.join(changed, list(DAY_KEY), "left_semi"))
-        store.upsert("turbine_readings", incoming)
+        store.upsert("turbine_readings", incoming, staged=True)
     finally:
         for path in made:
             remove_own_dir(store.spark, path)

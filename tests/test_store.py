@@ -110,3 +110,22 @@ def test_scores_read_no_stored_readings(spark, store):
     found = score_days(store, today)
     assert not any("turbine_readings" in f for f in found.inputFiles())
     assert [(r["turbine_id"], r["is_anomaly"]) for r in found.collect()] == [(1, True)]
+
+
+def test_upsert_of_staged_rows_writes_only_what_stays_beside_them(spark, monkeypatch):
+    schema = "timestamp timestamp_ntz, turbine_id long, wind_speed double, wind_direction double, power_output double"
+    store = Store(spark, new_work_dir(spark, "test-upsert"))
+    at = dt.datetime(2024, 4, 1)
+    store.insert("turbine_readings", spark.createDataFrame([(at, i, 1.0, 1.0, 1.0) for i in range(3)], schema))
+    counts, stage = [], Store._stage
+
+    def counted(self, df, table):
+        staged = stage(self, df, table)
+        counts.append(staged[0].count())
+        return staged
+
+    monkeypatch.setattr(Store, "_stage", counted)
+    incoming = spark.createDataFrame([(at, i, 2.0, 2.0, 2.0) for i in range(1, 9)], schema)
+    rows = store.upsert_readings(incoming, staged=True).select("turbine_id", "power_output").collect()
+    assert sorted(map(tuple, rows)) == [(0, 1.0), *((i, 2.0) for i in range(1, 9))]
+    assert counts == [1]
