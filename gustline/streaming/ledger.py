@@ -8,8 +8,8 @@ recompute exactly the turbine-days it touched.
 
 * The *ledger* holds the first delivery of every key (timestamp, turbine_id),
   sensors as delivered, partitioned by the reading's date. Files may arrive in
-  any order: a delivery with a smaller seq than the one held is appended too, and
-  reading the ledger keeps the smallest.
+  any order: a delivery is appended if its seq is smaller than those held of its
+  key, and reading the ledger keeps the smallest.
 * The *deliveries* table holds every distinct delivery (one row per seq),
   partitioned by arrival date; copies of a delivery share a seq and are
   kept once.
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.operators.cleaning import dedup_readings, drop_null_keys
-from gustline.plans.store import by_date, is_file, path_exists, remove_own_dir
+from gustline.plans.store import by_date, is_file, no_rows, path_exists, remove_own_dir
 from gustline.schema import READINGS_FEED, SENSORS, TIMESTAMP, TURBINE_ID
 
 LEDGER_COLUMNS = ["seq", TIMESTAMP, TURBINE_ID, *SENSORS, "date"]
@@ -49,7 +49,7 @@ def feed_stream(spark: SparkSession, feed_dir: str, file_glob: str = "*.parquet"
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return no_rows(spark, schema)
 
 
 class Scratch:
@@ -100,31 +100,31 @@ class FeedLedger:
             [f for f in READINGS_FEED.fields if f.name in LEDGER_COLUMNS]
             + [T.StructField("date", T.DateType())])
 
-    def read(self, dates=None) -> DataFrame:
-        df = read_or_empty(self.spark, self.path, self.schema).select(*LEDGER_COLUMNS)
-        if dates is not None:
-            df = df.where(F.col("date").isin(dates))
-        return dedup_readings(df).select(*LEDGER_COLUMNS)
+    def read(self) -> DataFrame:
+        held = read_or_empty(self.spark, self.path, self.schema).select(*LEDGER_COLUMNS)
+        return dedup_readings(held).select(*LEDGER_COLUMNS)
 
-    def add(self, batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, list]:
-        """Append the batch's deliveries that are the first of their key so far; returns (touched days, dates).
+    def add(self, batch: DataFrame, scratch: Scratch) -> tuple[DataFrame, list, DataFrame]:
+        """Append the batch's deliveries that precede those held of their key; returns (touched days, dates, deliveries).
 
         The touched turbine-days are those of every keyed row in the batch,
         whether or not it was new, so that a replayed batch recomputes the
-        same days.
+        same days. The deliveries are all of these days, the batch's own and those
+        held before; a key may come several times, and its smallest seq counts.
         """
         keyed = drop_null_keys(batch.select("seq", TIMESTAMP, TURBINE_ID, *SENSORS))
-        first = scratch.stage(dedup_readings(keyed).withColumn("date", F.to_date(TIMESTAMP)), "first")
-        dates = batch_dates(first)
+        arrived = scratch.stage(keyed.withColumn("date", F.to_date(TIMESTAMP)).select(*LEDGER_COLUMNS), "arrived")
+        touched = scratch.stage(arrived.select(TURBINE_ID, "date").distinct(), "touched")
+        dates = batch_dates(touched)
         if not dates:
-            return first.select(TURBINE_ID, "date"), []
-        known = self.read(dates).select(TIMESTAMP, TURBINE_ID, F.col("seq").alias("known_seq"))
-        new = scratch.stage(first.join(known, [TIMESTAMP, TURBINE_ID], "left")
-                            .where("known_seq IS NULL OR seq < known_seq")
-                            .select(*LEDGER_COLUMNS), "new")
+            return touched, [], arrived
+        held = (read_or_empty(self.spark, self.path, self.schema).select(*LEDGER_COLUMNS)
+                .where(F.col("date").isin(dates)))
+        known = held.groupBy(TIMESTAMP, TURBINE_ID).agg(F.min("seq").alias("known_seq"))
+        new = (arrived.join(known, [TIMESTAMP, TURBINE_ID], "left")
+               .where("known_seq IS NULL OR seq < known_seq").select(*LEDGER_COLUMNS))
         by_date(new).write.mode("append").partitionBy("date").parquet(self.path)
-        touched = scratch.stage(first.select(TURBINE_ID, "date").distinct(), "touched")
-        return touched, dates
+        return touched, dates, arrived.unionByName(held.join(touched, [TURBINE_ID, "date"], "left_semi"))
 
 
 class Deliveries:
