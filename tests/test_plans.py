@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from gustline.jobs import feed, landing
 from gustline.operators import analytics as A
@@ -72,3 +73,25 @@ def test_wall_clock_rules_ignore_the_session_zone(spark):
     assert row["h"] == dt.datetime(2024, 3, 10, 2, 0)
     assert row["b"] == (dt.date(2024, 3, 10) - dt.date(1970, 1, 1)).days * 24 + 2
     assert row["after"] is True
+
+
+def test_seasonal_residuals_never_gather_the_readings_of_a_turbine(spark):
+    from gustline.operators.detectors import seasonal_residuals
+
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        lines = plan(seasonal_residuals(spark.createDataFrame(
+            [(dt.datetime(2024, 4, 1), 1, 5.0)], "timestamp timestamp_ntz, turbine_id long, power_output double"))).splitlines()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    moved = [below for line, below in zip(lines, lines[1:]) if re.search(r"hashpartitioning\(turbine_id#\d+L, \d+\)", line)]
+    assert moved and not [line for line in moved if "timestamp#" in line]
+
+
+def test_isolation_forest_cleans_the_feed_once(spark, data_dir):
+    p = plan(feed.isolation_forest_anomalies(spark, f"{data_dir}/sf0.001", trees=3, sample_size=16))
+    assert "FileScan" in p and "Window" not in p and "readings.parquet" not in p
