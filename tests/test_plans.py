@@ -95,3 +95,10 @@ def test_seasonal_residuals_never_gather_the_readings_of_a_turbine(spark):
 def test_isolation_forest_cleans_the_feed_once(spark, data_dir):
     p = plan(feed.isolation_forest_anomalies(spark, f"{data_dir}/sf0.001", trees=3, sample_size=16))
     assert "FileScan" in p and "Window" not in p and "readings.parquet" not in p
+
+
+def test_joins_with_a_table_that_is_not_stored_yet_move_nothing(spark):
+    store = Store(spark, new_work_dir(spark, "test-plans"))
+    keys = spark.range(5).selectExpr("id AS turbine_id", "timestamp_ntz'2024-04-01 00:00:00' AS timestamp")
+    p = plan(keys.join(store.read("turbine_readings"), ["timestamp", "turbine_id"], "left_anti"))
+    assert "Join" not in p and "Exchange" not in p
