@@ -45,16 +45,19 @@ def test_registers_agree_as_often_as_shingles_do():
 
 def test_untested_partners_take_the_places_of_failed_ones():
     own = np.arange(near_duplicates.REGISTERS, dtype=np.uint8)
-    rows = []
-    for node, label, differing in [(b"hub", b"A", 10), (b"near", b"A", 20), (b"next", b"A", 30), (b"other", b"B", 40),
-                                   (b"far", b"C", 100)]:
-        regs = own.copy()
-        regs[:differing] += 1
-        rows.append((1, 0, False, node, label, None, regs.tobytes()))
-    rows.append((1, 0, True, b"seeker", b"seeker", [b"hub"], own.tobytes()))
-    batch = pd.DataFrame(rows, columns=["key", "part", "seeks", "node", "label", "failed", "registers"])
-    for most, want in [(1, [b"near", b"other"]), (8, [b"near", b"next", b"other"])]:
-        assert next(near_duplicates._likely_matches(most)(iter([batch])))["hub"].tolist() == want
+    text, unlike = prose(3, 100), prose(4, 100)
+    members = [(b"hub", b"A", 10), (b"near", b"A", 20), (b"next", b"A", 30), (b"other", b"B", 40), (b"far", b"C", 100)]
+    for failed, want in [([], [b"hub"]), ([b"hub"], [b"near"]), ([b"hub", b"near"], [b"next"]),
+                         ([b"hub", b"near", b"next"], [b"other"]), ([b"hub", b"near", b"next", b"other"], [])]:
+        rows = []
+        for node, label, differing in members:
+            regs = own.copy()
+            regs[:differing] += 1
+            rows.append((b"hub", 0, False, node, label, regs.tobytes(), unlike if node in failed else text))
+        rows.append((b"hub", 0, True, b"seeker", b"seeker", own.tobytes(), text))
+        batch = pd.DataFrame(rows, columns=["hub", "part", "seeks", "node", "label", "registers", "text"])
+        search = near_duplicates._first_link(near_duplicates.SIMILARITY)
+        assert next(search(iter([batch])))["a"].tolist() == want
 
 
 def test_byte_pairs_encode_like_the_library(monkeypatch):
