@@ -115,3 +115,5 @@ def test_aligner_keeps_few_words_of_large_blocks(monkeypatch):
     first = aligner.words(words)
     assert len(aligner.known) + len(aligner.older) <= 20
     assert aligner.words(words[::-1]) == first[::-1]
+    aligner.forget()
+    assert not aligner.known and not aligner.older
