@@ -14,10 +14,10 @@ recompute exactly the turbine-days it touched.
   partitioned by arrival date; copies of a delivery share a seq and are
   kept once.
 
-Each micro-batch first stages its new rows (cutting the lineage to the
-source) and then appends them, and derived tables are recomputed for the
-whole set of keys the batch touches, never accumulated: replaying a batch
-after a failure writes the same result again.
+The files of a micro-batch are fixed by the stream's checkpoint, so the ledger
+reads them again where it needs their rows and writes no copy. Derived tables
+are recomputed for the whole set of keys the batch touches, never accumulated:
+replaying a batch after a failure writes the same result again.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ class FeedLedger:
         held before; a key may come several times, and its smallest seq counts.
         """
         keyed = drop_null_keys(batch.select("seq", TIMESTAMP, TURBINE_ID, *SENSORS))
-        arrived = scratch.stage(keyed.withColumn("date", F.to_date(TIMESTAMP)).select(*LEDGER_COLUMNS), "arrived")
+        arrived = keyed.withColumn("date", F.to_date(TIMESTAMP)).select(*LEDGER_COLUMNS)
         touched = scratch.stage(arrived.select(TURBINE_ID, "date").distinct(), "touched")
         dates = batch_dates(touched)
         if not dates:

@@ -151,3 +151,35 @@ def test_upsert_can_withdraw_the_last_row_of_a_date(spark):
     store.insert("turbine_readings", row)
     assert store.upsert_readings(row.limit(0), row.select("timestamp", "turbine_id", "date")).count() == 0
     assert store.upsert_readings(row).count() == 1
+
+
+def test_feed_ingest_copies_no_arrivals_and_cleans_days_whole(spark, feed_parts, tmp_path, monkeypatch):
+    from gustline.plans.store import Store
+    from gustline.streaming.ledger import Scratch
+
+    plans, stage = {}, Scratch.stage
+
+    def noted(self, df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stage(self, df, label)
+
+    monkeypatch.setattr(Scratch, "stage", noted)
+    _arrive(feed_parts[1], tmp_path, 1)
+    root = new_work_dir(spark, "test-feed-copies")
+    S.stream_feed_ingest(spark, str(tmp_path), Store(spark, f"{root}/store"), root)
+    assert "arrived" not in plans
+    assert "lag(" not in plans["cleaned"]  # no readings are fetched from neighbouring buckets
+
+
+def test_upsert_of_repeated_keys_publishes_nothing(spark):
+    """Made-up rows: a stored reading, and two arrivals of another key."""
+    from gustline.plans.store import ContractViolation, Store
+
+    store = Store(spark, new_work_dir(spark, "test-repeated"))
+    row = spark.sql("SELECT timestamp_ntz'2024-04-01 00:00:00' AS timestamp, 1L AS turbine_id, 5D AS wind_speed, "
+                    "90D AS wind_direction, 2D AS power_output, date'2024-04-01' AS date")
+    store.insert("turbine_readings", row)
+    other = row.withColumn("turbine_id", F.lit(2).cast("long"))
+    with pytest.raises(ContractViolation, match="duplicate_key=1"):
+        store.upsert_readings(other.unionByName(other), staged=True)
+    assert _rows(store.read("turbine_readings"), ["turbine_id"]) == [(1,)]
