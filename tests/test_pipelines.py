@@ -139,3 +139,24 @@ def test_undated_loads_store_cleaned_history_without_scores(spark, history, load
                for r in store.read("daily_summary").collect()}
     assert summary == {1: (100.0, 102.0), 2: (100.0, 102.0)}
     assert store.read("daily_anomalies").count() == 0
+
+
+def test_a_load_of_snapshots_cleans_its_days_whole(spark, monkeypatch):
+    """Made-up snapshot of one turbine; no readings are fetched from neighbouring buckets, which costs every load."""
+    plans, stage = {}, P.stage
+
+    def noted(store, df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stage(store, df, label)
+
+    monkeypatch.setattr(P, "stage", noted)
+    path = "landing/gw-1/data_group_1/2024-04-01.csv"
+    text = [HEADER, "2024-04-01 00:50:00,1,5.0,90.0,2.0", "2024-04-01 01:00:00,1,,90.0,2.1"]
+    files = spark.sql(f"SELECT '{path}' AS file_path, 100L AS size_bytes, timestamp_ntz'2024-04-02 00:00:00' AS modified_at")
+    lines = spark.createDataFrame([(path, i, line) for i, line in enumerate(text, 1)], "file_path string, line_no long, line string")
+    groups = spark.sql("SELECT 1L AS group_id, 1L AS min_id, 5L AS max_id")
+    store = Store(spark, new_work_dir(spark, "test-whole-days"))
+    P.backfill(store, files, lines, groups)
+    assert "lag(" not in plans["cleaned"]
+    # the gap is filled across the hour
+    assert sorted(r["wind_speed"] for r in store.read("turbine_readings").collect()) == [5.0, 5.0]
