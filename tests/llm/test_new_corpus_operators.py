@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
@@ -117,3 +118,11 @@ def test_aligner_keeps_few_words_of_large_blocks(monkeypatch):
     assert aligner.words(words[::-1]) == first[::-1]
     aligner.forget()
     assert not aligner.known and not aligner.older
+
+
+def test_kept_words_are_no_work_for_the_garbage_collector():
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = token_alignment.Aligner(*(os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    kept = aligner.words(["plain", "words", "a\u2581b"])
+    gc.collect()
+    assert len(kept) == 3 and not any(map(gc.is_tracked, kept))
